@@ -193,7 +193,8 @@ def posts_latest(statuses: DataFrame) -> DataFrame:
     obs = statuses.select(post_of("id_str").alias("id"), post_of("user.id_str").alias("user_id"), "collect_date",
                           post_of("retweet_count").alias("rt"), post_of("favorite_count").alias("fav"))
     return obs.groupBy("id").agg(
-        F.max_by("user_id", "collect_date").alias("user_id"),
+        # Latest observation's author; among same-day observations the largest non-null id.
+        F.max_by("user_id", F.struct("collect_date", "user_id")).alias("user_id"),
         F.count(F.lit(1)).alias("observations"),
         F.min("collect_date").alias("first_collect_date"),
         F.max("collect_date").alias("last_collect_date"),
