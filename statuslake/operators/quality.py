@@ -66,13 +66,21 @@ def quarantine(lines: DataFrame, keep=("line_id", "collect_date"), line_col: str
     return accepted_statuses(classified, keep), rejects(classified, keep, line_col)
 
 
+class MalformedLineError(ValueError):
+    """Raised in strict mode when a landed line is malformed."""
+
+
 def strict(classified: DataFrame, id_col: str = "line_id") -> DataFrame:
-    """Fail the job on the first malformed line instead of diverting it."""
-    check = F.when(
-        F.col("verdict") == MALFORMED,
-        F.raise_error(F.concat(F.lit("malformed status line "), F.col(id_col).cast("string"))),
-    ).otherwise(F.lit(True))
-    return classified.where(check)
+    """Fail on the first malformed line instead of diverting it.
+
+    A job scans the lines until it finds one malformed line (a limit of one
+    stops it early) and raises with its id; otherwise ``classified`` is
+    returned unchanged.
+    """
+    bad = classified.where(F.col("verdict") == MALFORMED).select(id_col).limit(1).collect()
+    if bad:
+        raise MalformedLineError(f"malformed status line {bad[0][0]}")
+    return classified
 
 
 def tweets_files_only(lines: DataFrame) -> DataFrame:

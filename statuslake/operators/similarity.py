@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statuslake.operators.keys import id_number
+from statuslake.session import checkpoint_root
 
 
 def words(text: Column) -> Column:
@@ -35,17 +36,18 @@ def shingles(words: Column, k: int = 3) -> Column:
     return F.array_sort(F.array_distinct(F.when(n >= k, grams).otherwise(words)))
 
 
-def minhash(sh: Column, num: int) -> Column:
-    """``num`` MinHash values of a non-empty set of strings."""
+def minhash(hashes: Column, num: int) -> Column:
+    """``num`` MinHash values of a non-empty set given as 64-bit element hashes
+    (a column reference); value ``i`` re-hashes every element with seed ``i``."""
     return F.transform(F.sequence(F.lit(0), F.lit(num - 1)),
-                       lambda i: F.array_min(F.transform(sh, lambda s: F.xxhash64(s, i))))
+                       lambda i: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, i))))
 
 
 def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5,
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 16, rows: int = 4,
                     k: int = 3) -> DataFrame:
     """Pairs ``(id_a, id_b, similarity)`` of different docs with similarity >= threshold.
 
@@ -53,9 +55,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20, ro
     """
     tokens = docs.select("id", words(F.col("text")).alias("words"))
     sets = tokens.select("id", shingles(F.col("words"), k).alias("sh")).where(F.size("sh") > 0)
-    sets = sets.withColumn("set_key", F.xxhash64(F.col("sh")))
+    # Used by three branches below: written once to the checkpoint folder.
+    checkpoint_root(docs.sparkSession)
+    sets = sets.withColumn("set_key", F.xxhash64(F.col("sh"))).checkpoint(eager=True)
     distinct_sets = sets.groupBy("set_key").agg(F.first("sh").alias("sh"))
-    sig = distinct_sets.select("set_key", "sh", minhash(F.col("sh"), bands * rows).alias("mh"))
+    hashed = distinct_sets.select("set_key", "sh", F.transform("sh", lambda x: F.xxhash64(x)).alias("hs"))
+    sig = hashed.select("set_key", "sh", minhash(F.col("hs"), bands * rows).alias("mh"))
     banded = sig.select("set_key", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice(F.col("mh"), b * rows + 1, rows)))).alias("band", "bucket"))
