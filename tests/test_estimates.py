@@ -48,3 +48,22 @@ def test_quantiles_rank_error(spark):
         lo = sum(1 for v in values if v < r.value)
         hi = sum(1 for v in values if v <= r.value)
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+def test_bot_like_flags_the_automation_driver(spark):
+    # Made-up accounts: "b" posts 30 of its 40 statuses through a client others use once each;
+    # "busy" posts a lot, spread over three common clients.
+    rows = []
+    for i in range(40):
+        rows.append((f"1{i:03d}", "b", '<a href="x">robo</a>' if i < 30 else '<a href="y">App</a>'))
+    for i in range(30):
+        rows.append((f"2{i:03d}", f"u{i}", '<a href="x">robo</a>' if i < 20 else '<a href="y">App</a>'))
+    clients = ['<a href="y">App</a>', '<a href="w">Web</a>', '<a href="p">Phone</a>']
+    for i in range(210):
+        rows.append((f"3{i:03d}", "busy", clients[i % 3]))
+    df = (spark.createDataFrame(rows, "id_str string, uid string, source string")
+          .select("id_str", F.struct(F.col("uid").alias("id_str")).alias("user"), "source",
+                  F.lit(None).cast("struct<id_str:string>").alias("retweeted_status"),
+                  F.lit("Tue Sep 02 07:41:09 +0000 2025").alias("created_at")))
+    from statuslake.operators import behaviour
+    assert [r.user_id for r in behaviour.bot_like(df).collect()] == ["b"]
