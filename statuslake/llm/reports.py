@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statuslake.llm import leaks, near_copies, packing
+from statuslake.llm import coded_ids, disclosure, hash_forest, leaks, maxent, near_copies, packing, piece_counts
 from statuslake.llm import toxicity as toxic
 from statuslake.llm.tokens import tokenizer_file
+from statuslake.session import new_work_dir
 from statuslake.sources.tables import read_table
 
 
@@ -44,3 +45,45 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     groups = near_copies.group_near_copies(read_table(spark, root, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    docs, apart = read_table(spark, root, "documents"), held_out("doc_id", 7, 2)
+    model = maxent.train(docs.where(~apart))
+    return maxent.score(docs, model).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).alias("train_tokens"), "base_score", "score"
+    )
+
+
+def coded_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the ids of all documents to coded files, and lists what these hold."""
+    folder = new_work_dir(spark, "ids")
+    coded_ids.write_ids(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), folder)
+    ids = coded_ids.read_ids(spark, folder)
+    return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return hash_forest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under a vocabulary of scored pieces."""
+    return piece_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, or words that reveal it."""
+    found = disclosure.find_disclosures(read_table(spark, root, "documents"))
+    names = F.array(*[F.lit(k) for k in disclosure.KINDS])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("values", lambda v: v["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(i).alias(f"n_{kind}") for i, kind in enumerate(disclosure.PATTERNS)],
+        F.sha2(listed(F.col("values")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -30,7 +30,7 @@ class WordEncoder:
     Strings that name special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, drops_space: bool = False, keep: int = 600_000):
+    def __init__(self, path: str, drops_space: bool = False, keep: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
