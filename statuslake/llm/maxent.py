@@ -4,8 +4,8 @@ The probability of a word is that of its class given the words before it, times
 word within its class.  The most frequent words and the end of a text are classes of their
 own; the others share classes by their last letters.
 
-The class comes from a softmax whose features are hashes of the word before, the word before
-that (skipping one), and the two pairs of classes further back.  Tasks learn it by gradient
+The class comes from a softmax whose features are hashes of the word before, of the word
+before that (skipping one), and the pair of their classes.  Tasks learn it by gradient
 steps on their own texts, and the weights are averaged by how often each feature was seen.
 
 Within a class, words follow their counts plus one, so unseen words have a share too.  The
@@ -31,9 +31,9 @@ from statuslake.session import stored
 #: Classes: the end, the most frequent words, and groups of words by their ending.
 OWN, GROUPS = 11, 20
 CLASSES = 1 + OWN + GROUPS
-#: Rows of the weights: two word features, then two pairs of classes.
+#: Rows of the weights: two word features, then pairs of classes.
 WORD_ROWS = 1 << 13
-ROWS = 2 * WORD_ROWS + 2 * CLASSES**2
+ROWS = 2 * WORD_ROWS + CLASSES**2
 #: Words whose counts every task has.
 FREQUENT = 1 << 16
 #: Words that are handled at a time.
@@ -177,11 +177,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def features(words: np.ndarray, sizes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     """Rows of the weights that speak for the class of each word."""
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    back = [np.where(place >= k, np.concatenate([np.zeros(k, np.int64), words])[: len(words)], START) for k in (1, 2, 3, 4)]
+    back = [np.where(place >= k, np.concatenate([np.zeros(k, np.int64), words])[: len(words)], START) for k in (1, 2)]
     kinds = [lexicon.kind[b] for b in back]
-    hashed = [(lexicon.hash[b].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(51)).astype(np.int64) for b in back[:2]]
+    hashed = [(lexicon.hash[b].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(51)).astype(np.int64) for b in back]
     pairs = 2 * WORD_ROWS
-    return np.stack([hashed[0], hashed[1] + WORD_ROWS, kinds[0] * CLASSES + kinds[1] + pairs, kinds[2] * CLASSES + kinds[3] + pairs + CLASSES**2])
+    return np.stack([hashed[0], hashed[1] + WORD_ROWS, kinds[0] * CLASSES + kinds[1] + pairs])
 
 
 def _probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -7,12 +7,17 @@ import re
 from collections.abc import Iterable
 
 import numpy as np
+import regex
 
 #: Ends every document in a token stream.
 END_ID = 1
 
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_MARK = "<|endoftext|>"
+#: How byte-level tokenizers part a text, with and without its white space.
+_WORDS_WITH_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORDS_ALONE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+#: From here on letters may be composed of several characters; the library handles those.
+_BEYOND_LATIN = "\u0250"
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
@@ -21,6 +26,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+
+def _byte_names() -> dict[int, str]:
+    """Vocabularies write printable bytes as themselves and number the others from 256."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    other = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
+
+
+_BYTE_NAMES = _byte_names()
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
 
@@ -35,9 +51,11 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._marks = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self._drops_space, self._keep = drops_space, keep
+        self._pattern = regex.compile(_WORDS_ALONE if drops_space else _WORDS_WITH_SPACE)
+        self._parts: dict[str, bytes] = {}
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = self._first if drops_space else {}
 
@@ -58,30 +76,29 @@ class WordEncoder:
             except KeyError:
                 self._learn(self._later, set(words).difference(self._later), "" if self._drops_space else " ")
                 out.append(first + b"".join(map(self._later.__getitem__, words)))
-            if len(self._first) + len(self._later) > self._keep:
+            if len(self._first) + len(self._later) + len(self._parts) > self._keep:
+                self._parts.clear()
                 self._first.clear()
                 self._later.clear()
         return out
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        """One call for all words: a special token between them keeps them apart, and shows where they end."""
-        words = list(words)
-        if any(_MARK[:2] in w for w in words):
-            for w in words:
-                known[w] = np.array(self._tokenizer.encode(before + w, add_special_tokens=False).ids, "<u4").tobytes()
-            return
-        ids = self._marks.encode_batch_fast([_MARK.join(before + w for w in words)], add_special_tokens=False)[0].ids
-        ids = np.array(ids, "<u4")
-        ends = [*np.flatnonzero(ids == self._marks.token_to_id(_MARK)).tolist(), len(ids)]
-        blob, at = ids.tobytes(), 0
-        for w, end in zip(words, ends):
-            known[w] = blob[4 * at : 4 * end]
-            at = end + 1
+        """Latin words fall into parts that were often seen before, which the vocabulary encodes alone."""
+        parts = self._parts
+        for word in words:
+            if max(word, default="") >= _BEYOND_LATIN:
+                ids = self._tokenizer.encode(before + word, add_special_tokens=False).ids
+                known[word] = np.array(ids, "<u4").tobytes()
+                continue
+            found = self._pattern.findall((before + word).lower() if self._drops_space else before + word)
+            for part in found:
+                if part not in parts:
+                    tokens = self._model.tokenize(part.encode().decode("latin-1").translate(_BYTE_NAMES))
+                    parts[part] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            known[word] = b"".join([parts[part] for part in found])
 
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for."""
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        other = [b for b in range(256) if b not in plain]
-        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+        byte_of = {name: byte for byte, name in _BYTE_NAMES.items()}
         names = (self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size()))
         return [bytes(byte_of.get(c, 32) for c in name) for name in names]
