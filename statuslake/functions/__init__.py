@@ -2,7 +2,6 @@
 
 from statuslake.functions.fields import join_urls, place_name, post_of, url_list
 from statuslake.functions.json import (
-    compact_json,
     is_blank,
     is_single_json_object,
     parse_status,
@@ -19,7 +18,6 @@ from statuslake.functions.time import (
 
 __all__ = [
     "client_name",
-    "compact_json",
     "created_day",
     "epoch_day",
     "fold_tag",

@@ -15,12 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from statuslake.schema import CORRUPT_COLUMN, STATUS_WITH_CORRUPT
-
-# A JSON string literal, or a run of whitespace outside string literals.
-_STRING_OR_SPACE = r'("(?:[^"\\]|\\.)*")|[ \t\r\n]+'
-
+from statuslake.schema import CORRUPT_COLUMN, STATUS, STATUS_WITH_CORRUPT
 
 def is_blank(line: Column) -> Column:
     """True when the line has no non-whitespace character (null counts as blank)."""
@@ -30,11 +27,45 @@ def is_blank(line: Column) -> Column:
 def is_single_json_object(line: Column) -> Column:
     """True when the text is exactly one JSON object with nothing after it.
 
-    Wrapping the text in brackets turns "one value" into "an array of length
-    one": a second object, a comma-separated list or a cut-off line all fail.
+    The text becomes the first element of an array whose second is a hash of the
+    text.  A second object, a list, a cut-off line or anything after the object
+    moves or hides that hash.
+    """
+    mark = F.hex(F.xxhash64(line))
+    wrapped = F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]'))
+    one = (F.get_json_object(wrapped, "$[1]") == mark) & (F.json_array_length(wrapped) == 2)
+    return line.rlike(r"^\s*\{") & F.coalesce(one, F.lit(False))
+
+
+def has_text_fields(line: Column) -> Column:
+    """False when a known text field holds something else than text or null.
+
+    ``from_json`` would turn a number into text.  A search for the keys finds the few
+    lines where one may hold another value; only those are parsed again to see where.
     """
-    wrapped = F.concat(F.lit("["), line, F.lit("]"))
-    return line.rlike(r"^\s*\{") & F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    keys = "|".join(sorted({path[-1] for path in TEXT_PATHS}))
+    suspect = line.rlike(rf'(?<!\\)"(?:{keys})"\s*:\s*(?!["\s]|null)')
+    record = F.try_parse_json(line)
+    wrong = F.lit(False)
+    for path in TEXT_PATHS:
+        value = F.try_variant_get(record, "$." + ".".join(path), "variant")
+        wrong = wrong | ~F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "VOID")
+    return ~F.when(suspect, wrong).otherwise(F.lit(False))
+
+
+def _text_paths(schema: StructType, above: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
+    found = []
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            found += _text_paths(field.dataType, (*above, field.name))
+        elif field.dataType == StringType() and field.name not in OPAQUE:
+            found.append((*above, field.name))
+    return found
+
+
+#: Fields that may hold any JSON value.
+OPAQUE = ("geo", "coordinates", "contributors")
+TEXT_PATHS = _text_paths(STATUS)
 
 
 def parse_status(line: Column) -> Column:
@@ -47,7 +78,7 @@ def parse_status(line: Column) -> Column:
     return F.from_json(
         line,
         STATUS_WITH_CORRUPT,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"},
     )
 
 
@@ -56,6 +87,3 @@ def status_json(status: Column) -> Column:
     return F.to_json(status, {"ignoreNullFields": "false"})
 
 
-def compact_json(text: Column) -> Column:
-    """Remove whitespace outside string literals, keeping everything else as is."""
-    return F.regexp_replace(text, _STRING_OR_SPACE, "$1")

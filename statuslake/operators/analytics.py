@@ -266,3 +266,19 @@ def created_at_parse(statuses: DataFrame) -> DataFrame:
     return statuses.select("id_str", "collect_date", ts.alias("created_ts")).select(
         "id_str", "collect_date", "created_ts", epoch_day(F.col("created_ts")).alias("created_day")
     ).withColumn("lag_days", F.datediff("collect_date", "created_day").cast("int"))
+
+
+def hashtag_trend_changes(statuses: DataFrame) -> DataFrame:
+    """Per collect day but the first, and tag used on it or the day before: how many more
+    distinct statuses used the tag than on the previous day that has any status."""
+    counts = hashtag_daily_counts(statuses).select("collect_date", "tag", "statuses")
+    # one row per collect day: the window holds as many rows as there are days
+    days = statuses.select("collect_date").distinct().select(
+        "collect_date", F.lead("collect_date").over(Window.orderBy("collect_date")).alias("next"),
+        F.lag("collect_date").over(Window.orderBy("collect_date")).alias("before"))
+    none = F.lit(0).cast("long")
+    now = counts.join(days.where("before is not null"), "collect_date").select("collect_date", "tag", "statuses", none.alias("previous"))
+    past = counts.join(days.where("next is not null"), "collect_date").select(
+        F.col("next").alias("collect_date"), "tag", none.alias("statuses"), F.col("statuses").alias("previous"))
+    both = now.union(past).groupBy("collect_date", "tag").agg(F.sum("statuses").alias("statuses"), F.sum("previous").alias("previous_statuses"))
+    return both.withColumn("change", F.col("statuses") - F.col("previous_statuses"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statuslake.functions.json import is_blank, is_single_json_object, parse_status
+from statuslake.functions.json import has_text_fields, is_blank, is_single_json_object, parse_status
 from statuslake.schema import CORRUPT_COLUMN, STATUS_COLUMNS
 
 ACCEPTED, BLANK, MALFORMED, NO_ID = "accepted", "blank", "malformed", "no_id"
@@ -39,7 +39,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     verdict = (
         F.when(is_blank(line), F.lit(BLANK))
         .when(status.getField(CORRUPT_COLUMN).isNotNull(), F.lit(MALFORMED))
-        .when(~is_single_json_object(line), F.lit(MALFORMED))
+        .when(~is_single_json_object(line) | ~has_text_fields(line), F.lit(MALFORMED))
         .when(F.coalesce(F.length(status.getField("id_str")), F.lit(0)) == 0, F.lit(NO_ID))
         .otherwise(F.lit(ACCEPTED))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statuslake.functions.fields import RETWEETED, is_retweet, place_name, post_of, url_list
 from statuslake.functions.json import status_json
-from statuslake.operators import analytics, dimensions, normalize, selection
+from statuslake.operators import analytics, behaviour, dimensions, normalize, selection
 from statuslake.operators.keys import id_number
 from statuslake.queries import RUN_TS
 from statuslake.schema import STATUS_COLUMNS
@@ -206,3 +206,13 @@ def follower_growth(spark, root):
 
 def user_profile_history(spark, root):
     return dimensions.profile_history(dimensions.user_snapshots(statuses(spark, root)))
+
+
+def hashtag_trend_changes(spark, root):
+    """Change of each hashtag's distinct statuses from one collect day to the next."""
+    return analytics.hashtag_trend_changes(statuses(spark, root))
+
+
+def account_activity_sessions(spark, root):
+    """Bursts of each acting account's statuses, half an hour of silence apart."""
+    return behaviour.activity_sessions(statuses(spark, root))
