@@ -111,7 +111,14 @@ def train(docs: DataFrame, passes: int = 1) -> LanguageModel:
     total = np.ones(CLASSES)
     for r in words.where(~F.col("word").isin([END_HASH, *own])).groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
         total[1 + OWN + r.ending] += r.n
-    model = LanguageModel(words, tokens, distinct, frequent, own, total, np.zeros((ROWS, CLASSES), np.float32))
+    weights = np.zeros((ROWS, CLASSES), np.float32)
+    # every word has one pair of classes before it: with these weights each class starts at its share
+    share = total.copy()
+    share[0] += frequent.get(END_HASH, 0)
+    for word, kind in own.items():
+        share[kind] += frequent[word]
+    weights[2 * WORD_ROWS :] = np.log(share / share.sum())
+    model = LanguageModel(words, tokens, distinct, frequent, own, total, weights)
     for _ in range(passes):
         learned = docs.mapInArrow(_learner(model), "row int, seen float, weights array<float>")
         mean = [F.sum(F.col("seen") * F.col("weights")[k]) / F.sum("seen") for k in range(CLASSES)]
@@ -200,12 +207,15 @@ def _learner(model: LanguageModel, batch: int = 8192, rate: float = 0.3):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(frequent, own)
         w, past, seen = weights.copy(), np.full(weights.shape, 1.0, np.float32), np.zeros(len(weights), np.float32)
+        step_size = 128  # grows with what was learned, so that small corpora get many steps too
         for _, sizes, words in lexicon.blocks(batches):
             rows, kinds = features(words, sizes, lexicon), lexicon.kind[words]
-            for a in range(0, len(words), batch):
-                some = rows[:, a : a + batch]
+            a = 0
+            while a < len(words):
+                some = rows[:, a : a + step_size]
                 error = -_probabilities(w, some)
-                error[np.arange(len(error)), kinds[a : a + batch]] += 1
+                error[np.arange(len(error)), kinds[a : a + step_size]] += 1
+                a, step_size = a + step_size, min(batch, step_size + step_size // 32)
                 for r in some:
                     order = np.argsort(r, kind="stable")
                     first = np.flatnonzero(np.diff(r[order], prepend=-1))
