@@ -37,9 +37,9 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str) -> None:
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer, drops_space=True), END_ID.to_bytes(4, "little")
+        encoder, end = WordEncoder(tokenizer), END_ID.to_bytes(4, "little")
         for batch in batches:
-            ids = [np.frombuffer(encoder.encode([t.as_py()])[0] + end, "<u4") for t in batch.column("text")]
+            ids = [np.frombuffer(encoder.encode(t.as_py()) + end, "<u4") for t in batch.column("text")]
             size = [len(i) for i in ids]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(size, pa.int32()), pa.array([_narrow(i) for i in ids], pa.binary())], names=["doc_id", "size", "ids"])
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from statuslake.llm.tokens import END_ID, WordEncoder
+from statuslake.llm.tokens import END_ID, ByteEncoder
 
 #: Longest stretch of ids without a place to cut.
 STEP = 64
@@ -46,7 +46,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, document
     schema = PIECES.format(docs.schema["doc_id"].dataType.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = ByteEncoder(tokenizer)
         ends = tuple(x.encode() for x in (".", "!", "?", "\n", "。", "！", "？"))
         ends_sentence = np.array([t.endswith(ends) for t in encoder.token_bytes()])
         stream = _Stream(length, document_cut, sentence_cut, ends_sentence)
@@ -54,7 +54,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, document
         for batch in batches:
             kind = batch.schema.field("doc_id").type
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                stream.add(doc_id, encoder.encode([text.as_py()])[0] + END_ID.to_bytes(4, "little"))
+                stream.add(doc_id, encoder.encode(text.as_py()) + END_ID.to_bytes(4, "little"))
                 if stream.size >= PLANNED:
                     yield stream.cut(kind, last=False)
         if stream.size:

@@ -1,24 +1,26 @@
-"""Token ids of whole texts, encoded inside Spark tasks."""
+"""Token ids of whole texts, encoded inside Spark tasks.
+
+Ids come back as little-endian unsigned 32-bit numbers.  Null and empty texts have none, and
+strings that name special tokens are ordinary text.
+"""
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
 
 import numpy as np
-import regex
 
 #: Ends every document in a token stream.
 END_ID = 1
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-#: How byte-level tokenizers part a text, with and without its white space.
-_WORDS_WITH_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_WORDS_ALONE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-#: From here on letters may be composed of several characters; the library handles those.
-_BEYOND_LATIN = "\u0250"
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: How byte-level tokenizers part a text.
+_PARTS_WITH_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How word tokenizers part lower-case Latin text: letters, single digits, runs of other signs.
+_LATIN_WORDS = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ſ]+|[0-9²³¹¼-¾]|[^\\sa-zªµºß-öø-ſ0-9²³¹¼-¾]+")
+#: Beyond Latin letters, common signs and dashes, the library decides what is a word.
+_UNUSUAL = re.compile("[^\0-\x1b -ſ\u2010-\u2027]")
+_SPACES = re.compile("[ \t\r\n]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,7 +28,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-
 def _byte_names() -> dict[int, str]:
     """Vocabularies write printable bytes as themselves and number the others from 256."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -37,68 +38,75 @@ def _byte_names() -> dict[int, str]:
 _BYTE_NAMES = _byte_names()
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
+def _load(path: str):
+    from tokenizers import Tokenizer
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
 
-    Such tokenizers never merge across the start of a word, so each stretch between spaces
-    has the same ids wherever it stands.  Its ids are kept, which spares the library the
-    repeated words.  ``keep`` bounds how many stretches are remembered; it changes speed only.
-    Strings that name special tokens are ordinary text.
+class ByteEncoder:
+    """Encodes with a byte-level BPE file of the ``tokenizers`` library.
+
+    ``tiktoken`` gives the same ids in a fifth of the time, since the ids of such files ascend
+    in the order of their merges.  It refuses very long runs of white space; texts with those
+    go to the library itself.
     """
 
-    def __init__(self, path: str, drops_space: bool = False, keep: int = 1_000_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str):
+        import tiktoken
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
-        self._drops_space, self._keep = drops_space, keep
-        self._pattern = regex.compile(_WORDS_ALONE if drops_space else _WORDS_WITH_SPACE)
-        self._parts: dict[str, bytes] = {}
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = self._first if drops_space else {}
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; none for a null or empty one."""
-        out = []
-        for text in texts:
-            if self._drops_space:
-                words = text.split() if text and not _SEPARATORS.search(text) else [text or ""]
-                first = b""
-            else:
-                head, *words = _SPACE_BEFORE_WORD.split(text or "")
-                if head not in self._first:
-                    self._learn(self._first, {head}, "")
-                first = self._first[head]
-            try:
-                out.append(first + b"".join(map(self._later.__getitem__, words)))
-            except KeyError:
-                self._learn(self._later, set(words).difference(self._later), "" if self._drops_space else " ")
-                out.append(first + b"".join(map(self._later.__getitem__, words)))
-            if len(self._first) + len(self._later) + len(self._parts) > self._keep:
-                self._parts.clear()
-                self._first.clear()
-                self._later.clear()
-        return out
+        self._tokenizer = _load(path)
+        byte_of = {name: byte for byte, name in _BYTE_NAMES.items()}
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._ranks = {bytes(map(byte_of.__getitem__, name)): i for name, i in vocabulary.items()}
+        self._quick = tiktoken.Encoding("bytes", pat_str=_PARTS_WITH_SPACE, mergeable_ranks=self._ranks, special_tokens={})
 
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        """Latin words fall into parts that were often seen before, which the vocabulary encodes alone."""
-        parts = self._parts
-        for word in words:
-            if max(word, default="") >= _BEYOND_LATIN:
-                ids = self._tokenizer.encode(before + word, add_special_tokens=False).ids
-                known[word] = np.array(ids, "<u4").tobytes()
-                continue
-            found = self._pattern.findall((before + word).lower() if self._drops_space else before + word)
-            for part in found:
-                if part not in parts:
-                    tokens = self._model.tokenize(part.encode().decode("latin-1").translate(_BYTE_NAMES))
-                    parts[part] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
-            known[word] = b"".join([parts[part] for part in found])
+    def encode(self, text: str | None) -> bytes:
+        try:
+            return self._quick.encode_to_numpy(text or "").tobytes()
+        except ValueError:
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def token_bytes(self) -> list[bytes]:
-        """The bytes that each id stands for."""
-        byte_of = {name: byte for byte, name in _BYTE_NAMES.items()}
-        names = (self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size()))
-        return [bytes(byte_of.get(c, 32) for c in name) for name in names]
+        """The bytes that each id stands for; none for special tokens."""
+        out = [b""] * self._tokenizer.get_vocab_size()
+        for token, i in self._ranks.items():
+            out[i] = token
+        return out
+
+
+class WordEncoder:
+    """Encodes with a BPE file whose tokens mark word ends, in lower case without white space.
+
+    Such tokenizers never merge across words, so a word has the same ids wherever it stands.
+    They are kept, and only new words go to the library.  ``keep`` bounds how many are
+    remembered; it changes speed only.
+    """
+
+    def __init__(self, path: str, keep: int = 500_000):
+        self._tokenizer, self._keep = _load(path), keep
+        self._model = self._tokenizer.model
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, text: str | None) -> bytes:
+        if not _UNUSUAL.search(text or ""):
+            words = _LATIN_WORDS.findall((text or "").lower())
+        else:
+            words = []
+            for stretch in _SPACES.split(text):
+                words += [stretch] if _UNUSUAL.search(stretch) else _LATIN_WORDS.findall(stretch.lower())
+        known = self._known
+        if len(known) > self._keep:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = self._ids(word)
+        return b"".join(map(known.__getitem__, words))
+
+    def _ids(self, word: str) -> bytes:
+        if _UNUSUAL.search(word):
+            return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_NAMES))
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])

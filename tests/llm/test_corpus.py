@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from statuslake.llm import chat_tree, coded_ids, disclosure, hash_forest, leaks, maxent, near_copies, packing, piece_counts, toxicity
-from statuslake.llm.tokens import WordEncoder, tokenizer_file
+from statuslake.llm.tokens import ByteEncoder, WordEncoder, tokenizer_file
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 ODD = [None, "", " ", "a", "  two  spaces \n\n", "日本語。 é̈ ß", "<|endoftext|> x", "a\x1cb", "don't I'LL 'S"]
@@ -46,13 +46,14 @@ def expected_ids(name, text):
     return np.array([*library(name).encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
 
 
-@pytest.mark.parametrize("name, drops_space", [(BYTES, False), (WORDS, True)])
-def test_word_encoder_equals_the_library(name, drops_space):
+@pytest.mark.parametrize("name, encoder", [(BYTES, ByteEncoder), (WORDS, WordEncoder), (WORDS, lambda path: WordEncoder(path, keep=3))])
+def test_encoders_equal_the_library(name, encoder):
     rng = random.Random(2)
-    texts = ODD + ["".join(rng.choice(" \n\tab'.é\x1cß日1Σ") for _ in range(rng.randint(0, 25))) for _ in range(500)]
-    for keep in (3, 10_000):
-        got = WordEncoder(tokenizer_file(name), drops_space, keep).encode(texts)
-        assert [g + b"\1\0\0\0" for g in got] == [expected_ids(name, t) for t in texts]
+    texts = ODD + ["".join(rng.choice(" \n\tab'.é\x1cß日1Σİ—") for _ in range(rng.randint(0, 25))) for _ in range(500)]
+    texts += [f"a{chr(c)}b {chr(c)}1" for c in range(0x3000)] + ["a" + " " * 1_000_000 + "b"]
+    own = encoder(tokenizer_file(name))
+    for text in texts:
+        assert own.encode(text) + b"\1\0\0\0" == expected_ids(name, text), text[:50]
 
 
 def test_packing_places_each_id_once(docs):
