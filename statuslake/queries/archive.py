@@ -9,8 +9,10 @@ from statuslake.functions.fields import RETWEETED, is_retweet, place_name, post_
 from statuslake.functions.json import status_json
 from statuslake.operators import analytics, behaviour, dimensions, normalize, selection
 from statuslake.operators.keys import id_number
+from statuslake.operators.word_index import word_index
 from statuslake.queries import RUN_TS
 from statuslake.schema import STATUS_COLUMNS
+from statuslake.session import stored
 from statuslake.sources.tables import read_table
 
 WATCHED_TERMS = ("veldra", "orbita", "maréa", "kintu")
@@ -216,3 +218,14 @@ def hashtag_trend_changes(spark, root):
 def account_activity_sessions(spark, root):
     """Bursts of each acting account's statuses, half an hour of silence apart."""
     return behaviour.activity_sessions(statuses(spark, root))
+
+
+def coordinated_reshares(spark, root):
+    """Pairs of accounts by the posts that both reshared within ten minutes."""
+    return behaviour.coordinated_reshares(statuses(spark, root))
+
+
+def keyword_index(spark, root):
+    """Write the word index of all collected posts; returns the posts of each word."""
+    index = stored(word_index(statuses(spark, root)), "word-index")
+    return index.groupBy("word").agg(F.count("*").alias("posts"))

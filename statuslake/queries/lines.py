@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statuslake.functions.fields import RETWEETED, is_retweet, post_of
 from statuslake.operators import audit, dimensions, normalize, quality
 from statuslake.queries import RUN_TS
+from statuslake.session import stored
 from statuslake.sources.tables import read_table
 
 
@@ -41,8 +42,8 @@ def parse_statuses(spark, root, strict: bool = False):
 
 
 def quarantine_lines(spark, root):
-    """Rejected lines with their reason and raw text."""
-    return quality.rejects(classified(spark, root)).select("line_id", "collect_date", "reason", "raw")
+    """Write the rejected lines, with their reason and raw text, to a rejects table; returns that."""
+    return stored(quality.rejects(classified(spark, root)).select("line_id", "collect_date", "reason", "raw"), "rejects")
 
 
 def rejects_by_reason(spark, root):

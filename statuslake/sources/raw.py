@@ -16,17 +16,15 @@ FILE_DATE = r"output_json_(?:tweets|error)_(\d{4}-\d{2}-\d{2})"
 
 
 def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read collector day files as ``(file_name, collect_date, line)``.
+    """Read the normal day files below the folder ``path`` as ``(file_name, collect_date, line)``.
 
-    The day comes from the file name; Spark splits large files across tasks.
+    ``file_name`` is relative to ``path``, and the day comes from it.  Lines end at LF, CR or
+    CR LF; Spark splits large files across tasks.
     """
-    df = spark.read.text(path)
-    name = F.col("_metadata.file_path")
-    return df.select(
-        name.alias("file_name"),
-        F.to_date(F.regexp_extract(name, FILE_DATE, 1)).alias("collect_date"),
-        F.col("value").alias("line"),
-    )
+    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "output_json_tweets_*.txt")
+    below = path.split(":", 1)[-1].strip("/") + "/"
+    rows = reader.text(path).select(F.substring_index("_metadata.file_path", below, -1).alias("file_name"), F.col("value").alias("line"))
+    return rows.select("file_name", F.to_date(F.regexp_extract("file_name", FILE_DATE, 1)).alias("collect_date"), "line")
 
 
 def write_raw_lines(lines: DataFrame, root: str, mode: str = "append") -> None:
