@@ -6,6 +6,7 @@ strings that name special tokens are ordinary text.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 
@@ -110,3 +111,9 @@ class WordEncoder:
             return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         tokens = self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_NAMES))
         return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that the tasks of a Python process share, so that later ones know its words."""
+    return WordEncoder(path)
