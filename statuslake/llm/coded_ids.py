@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statuslake.llm.tokens import END_ID, word_encoder
+from statuslake.llm.tokens import END_ID, WordEncoder, shared_encoder
 from statuslake.session import stored
 
 LIMIT = 16
@@ -37,7 +37,7 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str) -> None:
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer), END_ID.to_bytes(4, "little")
+        encoder, end = shared_encoder(WordEncoder, tokenizer), END_ID.to_bytes(4, "little")
         for batch in batches:
             ids = [np.frombuffer(encoder.encode(t.as_py()) + end, "<u4") for t in batch.column("text")]
             size = [len(i) for i in ids]

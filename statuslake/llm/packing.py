@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from statuslake.llm.tokens import END_ID, ByteEncoder
+from statuslake.llm.tokens import END_ID, ByteEncoder, shared_encoder
 
 #: Longest stretch of ids without a place to cut.
 STEP = 64
@@ -46,7 +46,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, document
     schema = PIECES.format(docs.schema["doc_id"].dataType.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(tokenizer)
+        encoder = shared_encoder(ByteEncoder, tokenizer)
         ends = tuple(x.encode() for x in (".", "!", "?", "\n", "。", "！", "？"))
         ends_sentence = np.array([t.endswith(ends) for t in encoder.token_bytes()])
         stream = _Stream(length, document_cut, sentence_cut, ends_sentence)

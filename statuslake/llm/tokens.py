@@ -113,7 +113,7 @@ class WordEncoder:
         return b"".join([t.id.to_bytes(4, "little") for t in tokens])
 
 
-@functools.lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder that the tasks of a Python process share, so that later ones know its words."""
-    return WordEncoder(path)
+@functools.lru_cache(maxsize=2)
+def shared_encoder(kind: type, path: str) -> ByteEncoder | WordEncoder:
+    """The encoder that the tasks of a Python process share: loaded once, and it knows earlier words."""
+    return kind(path)
