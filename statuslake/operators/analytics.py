@@ -188,14 +188,23 @@ def latest_value(date_col: str, value) -> F.Column:
     return F.max(F.struct(F.col(date_col).alias("d"), value.alias("v"))).getField("v")
 
 
+def day_maxima(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The largest ``values`` per ``keys`` and collect day, with the number of ``rows``.
+
+    Numbers are reduced by a hash aggregation, so the struct comparisons that pick the
+    latest day sort few rows.
+    """
+    return rows.groupBy(*keys, "collect_date").agg(*[F.max(v).alias(v) for v in values], F.count(F.lit(1)).alias("rows"))
+
+
 def posts_latest(statuses: DataFrame) -> DataFrame:
     """One row per referred post with its latest counters and observation span."""
     obs = statuses.select(post_of("id_str").alias("id"), post_of("user.id_str").alias("user_id"), "collect_date",
                           post_of("retweet_count").alias("rt"), post_of("favorite_count").alias("fav"))
-    return obs.groupBy("id").agg(
+    return day_maxima(obs, ["id", "user_id"], ["rt", "fav"]).groupBy("id").agg(
         # Latest observation's author; among same-day observations the largest non-null id.
         F.max_by("user_id", F.struct("collect_date", "user_id")).alias("user_id"),
-        F.count(F.lit(1)).alias("observations"),
+        F.sum("rows").alias("observations"),
         F.min("collect_date").alias("first_collect_date"),
         F.max("collect_date").alias("last_collect_date"),
         latest_value("collect_date", F.col("rt")).alias("retweet_count"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statuslake.functions.fields import post_of
 from statuslake.functions.time import parse_created_at
-from statuslake.operators.analytics import latest_value
+from statuslake.operators.analytics import day_maxima, latest_value
 from statuslake.operators.keys import id_key
 from statuslake.operators.normalize import users
 from statuslake.schema import USER, USER_COLUMNS, USERS_MAP
@@ -146,7 +146,7 @@ def latest_post_counters(observations: DataFrame) -> DataFrame:
 
     ``observations`` has ``id, collect_date, rt, fav``.
     """
-    return observations.groupBy("id").agg(
+    return day_maxima(observations, ["id"], ["rt", "fav"]).groupBy("id").agg(
         F.max("collect_date").alias("last_collect_date"),
         latest_value("collect_date", F.col("rt")).alias("retweet_count"),
         latest_value("collect_date", F.col("fav")).alias("fav_count"))
@@ -157,18 +157,16 @@ def post_observations(statuses: DataFrame) -> DataFrame:
                            post_of("retweet_count").alias("rt"), post_of("favorite_count").alias("fav"))
 
 
-def merge_posts(base: DataFrame, updates: DataFrame, update_origin: str = "status_lines",
-                base_origin: str = "statuses") -> DataFrame:
+def merge_posts(base: DataFrame, updates: DataFrame, update_origin: str) -> DataFrame:
     """Upsert per-post latest counters from ``updates`` into ``base``.
 
-    Both inputs have ``id, last_collect_date, retweet_count, fav_count`` (and
-    ``base`` may carry ``origin``).  The later day wins; on the same day the
+    Both inputs have ``id, last_collect_date, retweet_count, fav_count``, and ``base`` also
+    ``origin``, which names the source of a post's last change.  The later day wins; on the same day the
     larger counters win and the row is marked as refreshed.  Because it is a
     maximum, merging the same batch again changes nothing, and a post only in
     the base keeps its values.
     """
-    b = base.select("id", "last_collect_date", "retweet_count", "fav_count",
-                    (F.col("origin") if "origin" in base.columns else F.lit(base_origin)).alias("origin")).alias("b")
+    b = base.select("id", "last_collect_date", "retweet_count", "fav_count", "origin").alias("b")
     u = updates.select("id", "last_collect_date", "retweet_count", "fav_count").alias("u")
     j = b.join(u, F.col("b.id") == F.col("u.id"), "full_outer")
     bd, ud = F.col("b.last_collect_date"), F.col("u.last_collect_date")
@@ -189,14 +187,17 @@ def merge_posts(base: DataFrame, updates: DataFrame, update_origin: str = "statu
 
 
 def refetch_changes(archive: DataFrame, refetched: DataFrame) -> DataFrame:
-    """Counter changes of statuses fetched again, against their archived copies."""
+    """Counter changes of statuses fetched again, against their archived copies.
+
+    The archive is cut down to the ids fetched again before it is aggregated.
+    """
     def latest(df, date_name, value_name):
-        return df.groupBy("id_str").agg(
+        return day_maxima(df, ["id_str"], ["retweet_count"]).groupBy("id_str").agg(
             F.max("collect_date").alias(date_name),
             latest_value("collect_date", F.col("retweet_count")).alias(value_name))
 
-    old = latest(archive, "archived_on", "old_retweets")
     new = latest(refetched, "refetched_on", "new_retweets")
+    old = latest(archive.join(new.select("id_str"), "id_str", "left_semi"), "archived_on", "old_retweets")
     return (old.join(new, "id_str")
             .select("id_str", "archived_on", "old_retweets", "refetched_on", "new_retweets",
                     (F.col("new_retweets") - F.col("old_retweets")).alias("gain")))

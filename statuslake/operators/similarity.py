@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statuslake.operators.keys import id_number
-from statuslake.session import checkpoint_root
+from statuslake.session import stored
 
 
 def words(text: Column) -> Column:
@@ -47,27 +47,37 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def pairs_within(rows: DataFrame, keys: list[str], item: str, block: int = 1000) -> DataFrame:
+    """``keys, x, y``: every item beside every item with equal ``keys``, itself included.
+
+    A group is cut into parts of about ``block`` items by a hash, and each part meets the
+    whole group in a join key of its own, so a group of any size is spread over tasks.
+    Groups of one are left out.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    sized = rows.join(sizes, keys).withColumn("parts", F.ceil(F.col("n") / block))
+    x = sized.select(*keys, F.col(item).alias("x"), F.pmod(F.xxhash64(item), F.col("parts")).alias("part"))
+    y = sized.select(*keys, F.col(item).alias("y"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return x.join(y, [*keys, "part"]).drop("part")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 16, rows: int = 4,
                     k: int = 3) -> DataFrame:
     """Pairs ``(id_a, id_b, similarity)`` of different docs with similarity >= threshold.
 
-    ``docs`` has ``id`` and ``text``; ``id_a < id_b`` as numbers.
+    ``docs`` has ``id``, no two alike, and ``text``; ``id_a < id_b`` as numbers.
     """
     tokens = docs.select("id", words(F.col("text")).alias("words"))
     sets = tokens.select("id", shingles(F.col("words"), k).alias("sh")).where(F.size("sh") > 0)
-    # Used by three branches below: written once to the checkpoint folder.
-    checkpoint_root(docs.sparkSession)
-    sets = sets.withColumn("set_key", F.xxhash64(F.col("sh"))).checkpoint(eager=True)
-    distinct_sets = sets.groupBy("set_key").agg(F.first("sh").alias("sh"))
-    hashed = distinct_sets.select("set_key", "sh", F.transform("sh", lambda x: F.xxhash64(x)).alias("hs"))
-    sig = hashed.select("set_key", "sh", minhash(F.col("hs"), bands * rows).alias("mh"))
+    # Sets and signatures are used by several branches below: each is computed and written once.
+    sets = stored(sets.withColumn("set_key", F.md5(F.array_join("sh", "\n"))), "shingle-sets")
+    hashed = (sets.groupBy("set_key").agg(F.first("sh").alias("sh"))
+              .select("set_key", "sh", F.transform("sh", lambda x: F.xxhash64(x)).alias("hs")))
+    sig = stored(hashed.select("set_key", "sh", minhash(F.col("hs"), bands * rows).alias("mh")), "signatures")
     banded = sig.select("set_key", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice(F.col("mh"), b * rows + 1, rows)))).alias("band", "bucket"))
-    left, right = banded.alias("l"), banded.alias("r")
-    candidates = (left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.bucket") == F.col("r.bucket"))
-                            & (F.col("l.set_key") < F.col("r.set_key")))
-                  .select(F.col("l.set_key").alias("ka"), F.col("r.set_key").alias("kb")).distinct())
+    candidates = pairs_within(banded, ["band", "bucket"], "set_key").where("x < y").select(F.col("x").alias("ka"), F.col("y").alias("kb")).distinct()
     sh = sig.select("set_key", "sh")
     scored = (candidates.join(sh.withColumnRenamed("set_key", "ka").withColumnRenamed("sh", "sa"), "ka")
               .join(sh.withColumnRenamed("set_key", "kb").withColumnRenamed("sh", "sb"), "kb")
@@ -77,12 +87,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 16, ro
     across = (scored.join(members.withColumnRenamed("set_key", "ka").withColumnRenamed("id", "x"), "ka")
               .join(members.withColumnRenamed("set_key", "kb").withColumnRenamed("id", "y"), "kb")
               .select("x", "y", "similarity"))
-    within = (members.alias("m1").join(members.alias("m2"), "set_key")
-              .where(id_number(F.col("m1.id")) < id_number(F.col("m2.id")))
-              .select(F.col("m1.id").alias("x"), F.col("m2.id").alias("y"), F.lit(1.0).alias("similarity")))
+    within = (pairs_within(members, ["set_key"], "id").where(id_number(F.col("x")) < id_number(F.col("y")))
+              .select("x", "y", F.lit(1.0).alias("similarity")))
+    # Two ids have one set each, so a pair comes once.
     pairs = across.unionByName(within)
-    lo = F.when(id_number(F.col("x")) < id_number(F.col("y")), F.col("x")).otherwise(F.col("y"))
-    hi = F.when(id_number(F.col("x")) < id_number(F.col("y")), F.col("y")).otherwise(F.col("x"))
-    return (pairs.select(lo.alias("id_a"), hi.alias("id_b"), "similarity")
-            .where(F.col("id_a") != F.col("id_b"))
-            .groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity")))
+    ordered = id_number(F.col("x")) < id_number(F.col("y"))
+    return pairs.select(F.when(ordered, F.col("x")).otherwise(F.col("y")).alias("id_a"),
+                        F.when(ordered, F.col("y")).otherwise(F.col("x")).alias("id_b"), "similarity")

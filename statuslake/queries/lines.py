@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statuslake.functions.fields import RETWEETED, is_retweet, post_of
+from statuslake.functions.fields import is_retweet, post_of
 from statuslake.operators import audit, dimensions, normalize, quality
+from statuslake.plans.dimensions import merge_posts_table
 from statuslake.queries import RUN_TS
-from statuslake.session import stored
+from statuslake.session import new_work_dir, stored
 from statuslake.sources.tables import read_table
 
 
@@ -91,12 +92,8 @@ def refetch_changes(spark, root):
 
 
 def posts_merge_upsert(spark, root):
-    """Posts dimension from the archive, upserted with posts observed in landed lines."""
+    """Posts table built from the archive, then merged with the posts of landed lines."""
     from statuslake.queries.archive import statuses
-    base = dimensions.latest_post_counters(dimensions.post_observations(statuses(spark, root)))
-    updates = dimensions.latest_post_counters(dimensions.post_observations(accepted(spark, root)))
-    return dimensions.merge_posts(base, updates)
-
-
-def retweets_of_lines(spark, root) -> DataFrame:
-    return accepted(spark, root).where(F.col(RETWEETED).isNotNull())
+    table = new_work_dir(spark, "posts-dimension")
+    merge_posts_table(spark, dimensions.post_observations(statuses(spark, root)), table, "statuses")
+    return merge_posts_table(spark, dimensions.post_observations(accepted(spark, root)), table, "status_lines")

@@ -62,8 +62,20 @@ def test_bot_like_flags_the_automation_driver(spark):
     for i in range(210):
         rows.append((f"3{i:03d}", "busy", clients[i % 3]))
     df = (spark.createDataFrame(rows, "id_str string, uid string, source string")
-          .select("id_str", F.struct(F.col("uid").alias("id_str")).alias("user"), "source",
+          .select("id_str", F.struct(F.col("uid").alias("id_str")).alias("user"), "source", F.col("id_str").alias("full_text"),
                   F.lit(None).cast("struct<id_str:string>").alias("retweeted_status"),
                   F.lit("Tue Sep 02 07:41:09 +0000 2025").alias("created_at")))
     from statuslake.operators import behaviour
     assert [r.user_id for r in behaviour.bot_like(df).collect()] == ["b"]
+
+
+def test_bot_like_flags_bots_that_share_a_client(spark):
+    # Made-up accounts on one client: six bots send the same post four times in an hour, people send different ones.
+    rows = [(f"{b}{i}", f"bot{b}", "900") for b in range(1, 7) for i in range(4)]
+    rows += [(f"7{p}{i}", f"person{p}", f"8{p}{i}") for p in range(5) for i in range(4)]
+    post = F.struct(F.col("post").alias("id_str"))
+    df = (spark.createDataFrame(rows, "id_str string, uid string, post string")
+          .select("id_str", F.struct(F.col("uid").alias("id_str")).alias("user"), F.lit(None).cast("string").alias("source"),
+                  F.lit("RT").alias("full_text"), post.alias("retweeted_status"), F.lit("Tue Sep 02 07:41:09 +0000 2025").alias("created_at")))
+    from statuslake.operators import behaviour
+    assert sorted(r.user_id for r in behaviour.bot_like(df).collect()) == [f"bot{b}" for b in range(1, 7)]

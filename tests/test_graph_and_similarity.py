@@ -103,3 +103,15 @@ def test_shingles_of_short_and_padded_text(spark):
     words = df.select("id", similarity.words(df.text).alias("w"))
     got = {r.id: sorted(r.sh) for r in words.select("id", similarity.shingles(words.w).alias("sh")).collect()}
     assert got == {"1": ["hello", "world"], "2": ["a b a", "b a b"]}
+
+
+def test_pairs_of_a_large_group_are_complete(spark):
+    rows = spark.range(95).selectExpr("cast(id as string) id", "if(id < 90, 0, id) k")
+    got = similarity.pairs_within(rows, ["k"], "id", block=7).where("x < y")
+    assert got.count() == got.distinct().count() == 90 * 89 // 2
+
+
+def test_copies_of_one_text_are_all_paired(spark):
+    docs = spark.range(40).selectExpr("cast(id as string) id", "if(id < 30, 'one text that many accounts posted', concat('word ', id, ' alone')) text")
+    got = {(int(r.id_a), int(r.id_b)) for r in similarity.near_duplicates(docs).collect()}
+    assert got == {(a, b) for b in range(30) for a in range(b)}
