@@ -5,7 +5,8 @@ word within its class.  The most frequent words and the end of a text are classe
 own; the others share classes by their last letters.
 
 The class comes from a softmax whose features are hashes of the word before, of the word
-before that (skipping one), and the pair of their classes.  Tasks learn it by gradient
+before that (skipping one), the pair of their classes, and the pair of the classes of the two
+words further back.  Tasks learn it by gradient
 steps on their own texts, and the weights are averaged by how often each feature was seen.
 
 Within a class, words follow their counts plus one, so unseen words have a share too.  The
@@ -31,9 +32,10 @@ from statuslake.session import stored
 #: Classes: the end, the most frequent words, and groups of words by their ending.
 OWN, GROUPS = 11, 20
 CLASSES = 1 + OWN + GROUPS
-#: Rows of the weights: two word features, then pairs of classes.
+#: Rows of the weights: two word features, then two pairs of classes.
 WORD_ROWS = 1 << 13
-ROWS = 2 * WORD_ROWS + CLASSES**2
+PAIRS = 2 * WORD_ROWS
+ROWS = PAIRS + 2 * CLASSES**2
 #: Words whose counts every task has.
 FREQUENT = 1 << 16
 #: Words that are handled at a time.
@@ -112,12 +114,12 @@ def train(docs: DataFrame, passes: int = 1) -> LanguageModel:
     for r in words.where(~F.col("word").isin([END_HASH, *own])).groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
         total[1 + OWN + r.ending] += r.n
     weights = np.zeros((ROWS, CLASSES), np.float32)
-    # every word has one pair of classes before it: with these weights each class starts at its share
+    # every word has one nearest pair of classes: with these weights each class starts at its share
     share = total.copy()
     share[0] += frequent.get(END_HASH, 0)
     for word, kind in own.items():
         share[kind] += frequent[word]
-    weights[2 * WORD_ROWS :] = np.log(share / share.sum())
+    weights[PAIRS : PAIRS + CLASSES**2] = np.log(share / share.sum())
     model = LanguageModel(words, tokens, distinct, frequent, own, total, weights)
     for _ in range(passes):
         learned = docs.mapInArrow(_learner(model), "row int, seen float, weights array<float>")
@@ -184,11 +186,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def features(words: np.ndarray, sizes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     """Rows of the weights that speak for the class of each word."""
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    back = [np.where(place >= k, np.concatenate([np.zeros(k, np.int64), words])[: len(words)], START) for k in (1, 2)]
+    back = [np.where(place >= k, np.concatenate([np.zeros(k, np.int64), words])[: len(words)], START) for k in (1, 2, 3, 4)]
     kinds = [lexicon.kind[b] for b in back]
-    hashed = [(lexicon.hash[b].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(51)).astype(np.int64) for b in back]
-    pairs = 2 * WORD_ROWS
-    return np.stack([hashed[0], hashed[1] + WORD_ROWS, kinds[0] * CLASSES + kinds[1] + pairs])
+    hashed = [(lexicon.hash[b].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(51)).astype(np.int64) for b in back[:2]]
+    pairs = [kinds[0] * CLASSES + kinds[1] + PAIRS, kinds[2] * CLASSES + kinds[3] + PAIRS + CLASSES**2]
+    return np.stack([hashed[0], hashed[1] + WORD_ROWS, *pairs]).astype(np.uint16)  # short numbers sort much faster
 
 
 def _probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -218,7 +220,7 @@ def _learner(model: LanguageModel, batch: int = 8192, rate: float = 0.3):
                 a, step_size = a + step_size, min(batch, step_size + step_size // 32)
                 for r in some:
                     order = np.argsort(r, kind="stable")
-                    first = np.flatnonzero(np.diff(r[order], prepend=-1))
+                    first = np.flatnonzero(np.diff(r[order].astype(np.int32), prepend=-1))
                     used = r[order[first]]
                     step = np.add.reduceat(error[order], first, axis=0)
                     past[used] += step**2

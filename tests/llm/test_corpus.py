@@ -212,6 +212,16 @@ def test_language_model_is_a_distribution_and_beats_counts(spark):
     assert total == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("back", [1, 2, 3, 4])
+def test_each_of_four_words_before_counts(back):
+    lexicon = maxent.Lexicon({}, {})
+    words = np.array([lexicon[w] for w in (b"seen", b"stone", b"river", b"cloud", b"north")])
+    other = words.copy()
+    other[-1 - back] = lexicon[b"bread"]
+    rows = [maxent.features(w, np.array([5]), lexicon)[:, -1].tolist() for w in (words, other)]
+    assert rows[0] != rows[1]
+
+
 def test_id_files_round_trip(docs, tmp_dir):
     coded_ids.write_ids(docs, tokenizer_file(WORDS), tmp_dir)
     rows = sorted(coded_ids.read_ids(docs.sparkSession, tmp_dir).collect(), key=lambda r: r.start)
