@@ -1,5 +1,9 @@
 """Counts the tokens of whole texts under a unigram vocabulary, without making the tokens.
 
+The pieces come from a ``sentencepiece`` file.  Those of a BPE file are scored by their rank,
+which is no probability, so each piece gets the log of its share in a corpus instead, as the
+file's own rules segment it.
+
 An Aho-Corasick automaton finds every piece of the vocabulary in a word, and dynamic
 programming carries the best score and its number of pieces to each end.  Ties are settled as
 unigram tokenizers do: of equal scores, the one whose last piece is longest stays.  A
@@ -13,19 +17,49 @@ keeps the counts of those it has seen.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPACE = "▁"
 UNKNOWN_COST = 10.0
 
 
+def is_piece(model, i: int) -> bool:
+    """True if the id stands for text, not for a control sign, a byte or the unknown."""
+    return not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
+
+
+def piece_scores(docs: DataFrame, path: str) -> np.ndarray:
+    """The natural log of each piece's share in the texts of ``docs``; zero for other ids.
+
+    Each piece counts once more than seen, so those that no text has keep a score.
+    """
+    import sentencepiece
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen = sentencepiece.SentencePieceProcessor(model_file=path), Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                seen.update(model.encode(text.as_py() or ""))
+        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int32()), pa.array(seen.values(), pa.int64())], names=["piece", "n"])
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    counts = np.ones(model.get_piece_size())
+    for r in docs.select("text").mapInArrow(count, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect():
+        counts[r.piece] += r.n
+    pieces = np.array([is_piece(model, i) for i in range(len(counts))])
+    return np.where(pieces, np.log(counts / counts[pieces].sum()), 0.0)
+
+
 class PieceCounter:
-    """Counts by the pieces and scores of a ``sentencepiece`` model file."""
+    """Counts by the pieces of a ``sentencepiece`` model file and a score for each id."""
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    def __init__(self, path: str, by_id: np.ndarray, keep: int = 1_000_000):
         import ahocorasick
         import sentencepiece
 
@@ -34,8 +68,8 @@ class PieceCounter:
         scores = []
         crossing = False
         for i in range(model.get_piece_size()):
-            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)):
-                piece, score = model.id_to_piece(i), model.get_score(i)
+            if is_piece(model, i):
+                piece, score = model.id_to_piece(i), float(by_id[i])
                 self._automaton.add_word(piece, (len(piece), score))
                 scores.append(score)
                 crossing = crossing or SPACE in piece.lstrip(SPACE)
@@ -78,15 +112,18 @@ class PieceCounter:
         return pieces[-1]
 
 
-def count_tokens(docs: DataFrame, model: str) -> DataFrame:
+def count_tokens(docs: DataFrame, model: str, scores: np.ndarray | None = None) -> DataFrame:
     """``doc_id, n_tokens`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    Null and empty texts have no token.  Repeated rows come back as often as they occur;
+    ``scores`` are those of :func:`piece_scores`, by default learned from ``docs``.  Null and
+    empty texts have no token.  Repeated rows come back as often as they occur;
     other columns are ignored; an empty table gives no rows.
     """
 
+    scores = piece_scores(docs, model) if scores is None else scores
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(model)
+        counter = PieceCounter(model, scores)
         for batch in batches:
             sizes = [counter.count(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])

@@ -262,7 +262,10 @@ def test_token_counts_equal_the_library(docs):
 
     path = tokenizer_file("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    unigram = Tokenizer(models.Unigram([(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())], 0, True))
+    seen = np.bincount([i for _, t in texts_of(docs) for i in model.encode(t or "")], minlength=model.get_piece_size()) + 1
+    pieces = [i for i in range(len(seen)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    shares = dict(zip(pieces, np.log(seen[pieces] / seen[pieces].sum()).tolist()))
+    unigram = Tokenizer(models.Unigram([(model.id_to_piece(i), shares.get(i, 0.0)) for i in range(len(seen))], 0, True))
     got = [(r.doc_id, r.n_tokens) for r in piece_counts.count_tokens(docs, path).collect()]
     assert got == [(i, len(unigram.encode(model.normalize(t or "")).ids)) for i, t in texts_of(docs)]
 
