@@ -1,19 +1,19 @@
 """Finds passages of benchmark items in documents.
 
-An item is compared with windows of a document that have as many words as the item.  Windows
-and items get SimHash fingerprints of their five-word shingles.  Eight blocks of eight bits
-index the items of each length: of two fingerprints that differ in at most 15 bits, one
-block differs in at most one bit, so looking up each block with up to one change misses none
-of them.  The weighted similarity of the shingles then decides.
-
-A window that shares no shingle with an item of its length has similarity zero, so no
-fingerprint is made for it.
+An item is compared with windows of a document that have as many words as the item, by the
+weighted similarity of their five-word shingles.
+
+No window that is similar enough is missed.  It must hold most of the item's weight, so it
+has at least one of the item's rarest shingles, if so many of these are listed that the
+others weigh too little.  Around each listed shingle that a document holds, running sums of
+weights bound the similarity of every window, and those that may reach it are compared.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +25,9 @@ from statuslake.llm.words import WordHashes
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
-RADIUS = 15
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
+#: Sums of weights in another order may differ by this share.
+ROUNDING = 1e-9
 #: Characters of items that one pass over the documents looks for.
 PASS_CHARS = 30_000_000
 
@@ -51,20 +52,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     kinds = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     found = None
     for k in range(passes):
-        index = LeakIndex([(r.item_id, r.text) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()])
+        some = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k)
+        index = LeakIndex([(r.item_id, r.text) for r in some.collect()], ShingleWeights(some), similarity)
         shared = docs.sparkSession.sparkContext.broadcast(index)
-        part = docs.mapInArrow(_search(shared, similarity, kinds[1]), f"doc_id {kinds[0]}, item_id {kinds[1]}, word int, words int, similarity double")
+        part = docs.mapInArrow(_search(shared, kinds[1]), f"doc_id {kinds[0]}, item_id {kinds[1]}, word int, words int, similarity double")
         found = part if found is None else found.union(part)
     return found
 
 
-def _search(shared, similarity: float, item_kind: str):
+def _search(shared, item_kind: str):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, hashes = shared.value, WordHashes()
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text")):
-                for match in index.search(shingles(text.as_py(), hashes), similarity):
+                for match in index.search(shingles(text.as_py(), hashes)):
                     rows.append(row)
                     found.append(match)
             if rows:
@@ -91,79 +93,97 @@ def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+class ShingleWeights:
+    """One over the number of items that hold a shingle; only those of several items are kept."""
+
+    def __init__(self, items: DataFrame):
+        def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes = WordHashes()
+            for batch in batches:
+                for text in batch.column("text"):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.unique(shingles(text.as_py(), hashes)).view(np.int64))], names=["shingle"])
+
+        several = items.select("text").mapInArrow(distinct, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+        keys = several.column("shingle").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self._keys, self._weights = keys[order], 1 / several.column("n").to_numpy()[order]
+
+    def of(self, text: np.ndarray) -> np.ndarray:
+        if not len(self._keys):
+            return np.ones(len(text))
+        at = np.minimum(np.searchsorted(self._keys, text), len(self._keys) - 1)
+        return np.where(self._keys[at] == text, self._weights[at], 1.0)
+
+
 class LeakIndex:
-    """The items of one pass."""
+    """The items of one pass, listed by their rarest shingles."""
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: list[tuple[object, str]], weights: ShingleWeights, similarity: float):
         hashes = WordHashes()
         own = [(i, s) for i, t in sorted(items, key=lambda x: str(x[0])) if len(s := shingles(t, hashes))]
-        self.ids = [i for i, _ in own]
-        self.bags = [Counter(s.tolist()) for _, s in own]
-        self.weight = {s: 1 / n for s, n in Counter(s for bag in self.bags for s in bag).items()}
-        self.sizes: dict[int, set[int]] = defaultdict(set)  # of the items that hold a shingle
-        for _, s in own:
-            for x in s.tolist():
-                self.sizes[x].add(len(s))
+        self.ids, self.items = [i for i, _ in own], [s for _, s in own]
+        self.weights, self.similarity = weights, similarity
+        self.totals, listed = [], []
+        for item in self.items:
+            weight = weights.of(item)
+            self.totals.append(weight.sum())
+            order = np.argsort(-weight, kind="stable")
+            rest = self.totals[-1] - np.cumsum(weight[order])
+            enough = np.argmax(rest < similarity * self.totals[-1] * (1 - ROUNDING))
+            listed.append(np.unique(item[order[: enough + 1]]))
+        keys = np.concatenate([np.empty(0, np.uint64), *listed])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.owners = keys[order], np.repeat(np.arange(len(listed)), [len(x) for x in listed])[order]
         self.filter = np.zeros(1 << 24, bool)
-        self.filter[np.array(list(self.sizes), np.uint64) >> np.uint64(40)] = True
-        by_size = defaultdict(list)
-        for k, (_, s) in enumerate(own):
-            by_size[len(s)].append(k)
-        self.blocks = {n: _Blocks(np.array(k), np.array([windows(own[i][1], n)[0] for i in k])) for n, k in by_size.items()}
-
-    def search(self, text: np.ndarray, similarity: float) -> list[tuple[object, int, int, float]]:
-        """The best window of each item that reaches ``similarity``."""
-        near = np.flatnonzero(self.filter[text >> np.uint64(40)])
-        starts: dict[int, list[int]] = defaultdict(list)
-        for at in near.tolist():
-            for size in self.sizes.get(int(text[at]), ()):
-                starts[size].append(at)
-        best: dict[int, tuple[float, int, int]] = {}
-        for size, hits in starts.items():
-            n, last = min(size, len(text)), len(text) - min(size, len(text))
-            wanted = np.unique(np.clip(np.array(hits)[:, None] - np.arange(n), 0, last))
-            for run in np.split(wanted, np.flatnonzero(np.diff(wanted) > 1) + 1):
-                marks = windows(text[run[0] : run[-1] + n], n)
-                for k, item in zip(*self.blocks[size].near(marks)):
-                    start = int(run[0] + k)
-                    value = self._similarity(text[start : start + n], item)
-                    if value >= similarity and (item not in best or (value, -start) > (best[item][0], -best[item][1])):
-                        best[item] = (value, start, n)
-        return [(self.ids[i], start, n + SHINGLE - 1, value) for i, (value, start, n) in sorted(best.items())]
-
-    def _similarity(self, window: np.ndarray, item: int) -> float:
-        a, b = Counter(window.tolist()), self.bags[item]
-        weigh = lambda bag: sum(n * self.weight.get(s, 1) for s, n in bag.items())
-        return weigh(a & b) / weigh(a | b)
+        self.filter[keys >> np.uint64(40)] = True
 
+    def search(self, text: np.ndarray) -> list[tuple[object, int, int, float]]:
+        """The best window of each item that reaches the similarity."""
+        near = np.flatnonzero(self.filter[text >> np.uint64(40)])
+        low = np.searchsorted(self.keys, text[near])
+        size = np.searchsorted(self.keys, text[near], "right") - low
+        if not size.any():
+            return []
+        at = np.repeat(near, size)
+        owner = self.owners[np.repeat(low - np.cumsum(size) + size, size) + np.arange(len(at))]
+        order = np.argsort(owner, kind="stable")
+        at, owner = at[order], owner[order]
+        weight = self.weights.of(text)
+        found = []
+        for hits in np.split(np.arange(len(at)), np.flatnonzero(np.diff(owner)) + 1):
+            item = int(owner[hits[0]])
+            best = self._best(text, weight, item, at[hits])
+            if best:
+                found.append((self.ids[item], best[1], min(len(self.items[item]), len(text)) + SHINGLE - 1, best[0]))
+        return found
+
+    def _best(self, text: np.ndarray, weight: np.ndarray, item: int, hits: np.ndarray) -> tuple[float, int] | None:
+        """Similarity and start of the best window that holds one of the ``hits``."""
+        own, total = self.items[item], self.totals[item]
+        n = min(len(own), len(text))
+        low, high = np.maximum(hits - n + 1, 0), np.minimum(hits, len(text) - n)
+        apart = np.flatnonzero(low[1:] > high[:-1] + 1)
+        best = None
+        for first, last in zip(low[np.append(0, apart + 1)].tolist(), high[np.append(apart, len(hits) - 1)].tolist()):
+            part, weights = text[first : last + n], weight[first : last + n]
+            sums = np.cumsum([np.zeros(2), *np.stack([weights, weights * np.isin(part, own)], 1)], axis=0)
+            whole, both = (sums[n:] - sums[:-n]).T
+            bound = both / (whole + total - both)
+            able = np.flatnonzero(bound >= self.similarity * (1 - ROUNDING))
+            for k in able[np.argsort(-bound[able], kind="stable")].tolist():
+                if best and bound[k] < best[0] * (1 - ROUNDING):
+                    break
+                if best and bound[k] <= best[0] * (1 + ROUNDING) and first + k > best[1]:
+                    continue
+                value = self._similarity(part[k : k + n], own)
+                if value >= self.similarity and (not best or (value, -first - k) > (best[0], -best[1])):
+                    best = value, first + k
+        return best
+
+    def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
+        a, b = Counter(window.tolist()), Counter(item.tolist())
+
+        def weigh(bag: Counter) -> float:
+            return math.fsum(self.weights.of(np.array(list(bag.keys()), np.uint64)) * np.array(list(bag.values())))
 
-def windows(text: np.ndarray, size: int) -> np.ndarray:
-    """SimHash fingerprints of every run of ``size`` shingles."""
-    bits = np.unpackbits(text.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    total = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    return np.packbits(2 * (total[size:] - total[:-size]) > size, axis=1, bitorder="little").view("<u8").ravel()
-
-
-class _Blocks:
-    """Fingerprints of items, listed by the value of each block and by all values one bit away."""
-
-    def __init__(self, items: np.ndarray, marks: np.ndarray):
-        self.items, self.marks = items, marks
-        change = np.array([0, *(1 << np.arange(8))], np.uint8)
-        self.lists = []
-        for block in marks.view(np.uint8).reshape(-1, 8).T:
-            values = (block[:, None] ^ change).ravel()
-            order = np.argsort(values, kind="stable")
-            self.lists.append((np.searchsorted(values[order], np.arange(257)), order // len(change)))
-
-    def near(self, marks: np.ndarray) -> tuple[list[int], list[int]]:
-        """Pairs of a fingerprint's place in ``marks`` and an item at most ``RADIUS`` bits away."""
-        pairs = []
-        for block, (start, own) in zip(marks.view(np.uint8).reshape(-1, 8).T, self.lists):
-            low, size = start[block], start[block.astype(int) + 1] - start[block]
-            at = np.repeat(np.arange(len(marks)), size)
-            step = np.arange(len(at)) - np.repeat(np.cumsum(size) - size, size)
-            pairs.append(at * len(self.marks) + own[low[at] + step])
-        at, k = np.divmod(np.unique(np.concatenate(pairs)), len(self.marks))
-        close = np.bitwise_count(marks[at] ^ self.marks[k]) <= RADIUS
-        return at[close].tolist(), self.items[k[close]].tolist()
+        return weigh(a & b) / weigh(a | b)

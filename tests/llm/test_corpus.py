@@ -4,6 +4,7 @@ import functools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -111,6 +112,47 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert leaks.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def plain_leaks(texts, items, least=0.8):
+    """The best similarity of each text and item, over all windows."""
+    runs = lambda t: [tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)]
+    bags = [Counter(runs(t)) for t in items]
+    held = Counter(s for b in bags for s in b)
+    weigh = lambda bag: sum(n / max(held[s], 1) for s, n in bag.items())
+    found = {}
+    for i, text in enumerate(texts):
+        own = runs(text)
+        for k, bag in enumerate(bags):
+            n = min(bag.total(), len(own))
+            best = max(weigh(w & bag) / weigh(w | bag) for w in (Counter(own[a : a + n]) for a in range(len(own) - n + 1)))
+            if best >= least:
+                found[i, k] = best
+    return found
+
+
+@pytest.fixture(scope="module")
+def template_texts():
+    """Made-up items that share a template, and texts with some words of an item changed."""
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    template = [word() for _ in range(25)]
+    items = [template + [word() for _ in range(60)] for _ in range(24)] + [["again"] * 20]
+    texts = [["again"] * 30]
+    for i in range(150):
+        text = list(items[i % 24])
+        for at in rng.sample(range(25), rng.choice([0, 3, 8])) + rng.sample([*range(25, 30), *range(80, 85)], rng.choice([0, 1, 2])):
+            text[at] = word()
+        texts.append([word() for _ in range(7)] + text + [word() for _ in range(7)])
+    return [" ".join(t) for t in texts], [" ".join(t) for t in items]
+
+
+def test_leaks_equal_a_comparison_of_all(spark, template_texts):
+    texts, items = template_texts
+    found = leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    want = plain_leaks(texts, items)
+    assert 30 < len(want) < 150
+    assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == pytest.approx(want)
+
+
 def test_toxicity_learns_a_pair_that_no_word_shows(spark):
     # Made-up texts: each of two words is harmless alone, and both together or neither differ.
     rng = random.Random(5)
