@@ -43,17 +43,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     included, have no shingle and match nothing.  Of items with equal text the one with the
     smallest id is named; repeated documents give repeated rows.
 
-    A benchmark over ``PASS_CHARS`` characters is searched for in several passes.
+    A benchmark over ``PASS_CHARS`` characters is searched for in several passes, which weigh
+    shingles alike.
     """
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = 1 + size // PASS_CHARS
     docs = docs.select("doc_id", "text")
     kinds = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
+    weights = ShingleWeights(items)
     found = None
     for k in range(passes):
         some = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k)
-        index = LeakIndex([(r.item_id, r.text) for r in some.collect()], ShingleWeights(some), similarity)
+        index = LeakIndex([(r.item_id, r.text) for r in some.collect()], weights, similarity)
         shared = docs.sparkSession.sparkContext.broadcast(index)
         part = docs.mapInArrow(_search(shared, kinds[1]), f"doc_id {kinds[0]}, item_id {kinds[1]}, word int, words int, similarity double")
         found = part if found is None else found.union(part)

@@ -134,18 +134,20 @@ def template_texts():
     """Made-up items that share a template, and texts with some words of an item changed."""
     rng = random.Random(10)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
-    template = [word() for _ in range(25)]
-    items = [template + [word() for _ in range(60)] for _ in range(24)] + [["again"] * 20]
+    template = [word() for _ in range(10)]
+    items = [template + [word() for _ in range(70)] for _ in range(24)] + [["again"] * 20]
     texts = [["again"] * 30]
     for i in range(150):
         text = list(items[i % 24])
-        for at in rng.sample(range(25), rng.choice([0, 3, 8])) + rng.sample([*range(25, 30), *range(80, 85)], rng.choice([0, 1, 2])):
+        for at in rng.sample(range(10), rng.choice([0, 10, 10])) + rng.sample(range(75, 80), rng.choice([0, 0, 1])):
             text[at] = word()
         texts.append([word() for _ in range(7)] + text + [word() for _ in range(7)])
     return [" ".join(t) for t in texts], [" ".join(t) for t in items]
 
 
-def test_leaks_equal_a_comparison_of_all(spark, template_texts):
+@pytest.mark.parametrize("pass_chars", [leaks.PASS_CHARS, 2_000])
+def test_leaks_equal_a_comparison_of_all(spark, template_texts, monkeypatch, pass_chars):
+    monkeypatch.setattr(leaks, "PASS_CHARS", pass_chars)
     texts, items = template_texts
     found = leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     want = plain_leaks(texts, items)
