@@ -352,6 +352,13 @@ def test_words_that_reveal_an_address_are_masked(spark):
     assert disclosure.find_disclosures(table.limit(0)).count() == 0
 
 
+def test_revealing_words_at_the_ends_of_a_text_are_masked(spark):
+    # Made-up people and addresses.
+    rows = [(i, t) for i, t in enumerate([f"Zaphira: z{'@'}mail.example", f"z{'@'}mail.example, Zaphira", f"so z{'@'}mail.example is Zaphira"])]
+    clean = {r.doc_id: r.text for r in disclosure.sanitize(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean == {0: ": [EMAIL]", 1: "[EMAIL], ", 2: "so [EMAIL] is "}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
