@@ -359,6 +359,18 @@ def test_revealing_words_at_the_ends_of_a_text_are_masked(spark):
     assert clean == {0: ": [EMAIL]", 1: "[EMAIL], ", 2: "so [EMAIL] is "}
 
 
+def test_filters_reach_rows_with_repeated_and_null_ids(spark, tmp_dir):
+    rng = random.Random(11)
+    a, b, c, leak = (some_words(rng, 60) for _ in range(4))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    rows = spark.createDataFrame([(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (None, leak), (2, leak)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, rows, tmp_dir).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept if r.text != leak) == sorted([(1, a), (0, b), (2, c)])
+    assert [r.doc_id for r in kept if r.text == leak] == [2]
+    clean = corpus_pipeline.drop_leaks(spark, rows, tmp_dir).collect()
+    assert sorted(r.text for r in clean) == sorted([a, a, a, b, b, c])
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
