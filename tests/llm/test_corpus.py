@@ -371,6 +371,15 @@ def test_filters_reach_rows_with_repeated_and_null_ids(spark, tmp_dir):
     assert sorted(r.text for r in clean) == sorted([a, a, a, b, b, c])
 
 
+def test_revealing_words_are_masked_wherever_they_stand(spark):
+    # Made-up people and addresses.
+    far = "and so on " * 30
+    rows = [(i, f"ZAPHIRA wrote {far} to z{'@'}mail.example") for i in range(4)] + [(4, "Ask Zaphira, not Zaphirasson.")]
+    rows += [(10 + i, f"They wrote {far}") for i in range(40)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitize(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == f" wrote {far} to [EMAIL]" and clean[4] == "Ask , not Zaphirasson." and clean[10] == rows[5][1]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
