@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statuslake.llm import coded_ids, disclosure, hash_forest, leaks, maxent, near_copies, packing, piece_counts
+from statuslake.llm import coded_ids, disclosure, hash_forest, leaks, maxent, merged_pieces, near_copies, packing, piece_counts, term_ranking
 from statuslake.llm import toxicity as toxic
 from statuslake.llm.tokens import tokenizer_file
 from statuslake.session import new_work_dir
@@ -87,3 +87,18 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(F.col("values")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes and digests of every document's ids under merged pieces, and of the text they give back."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = merged_pieces.decode(merged_pieces.encode(read_table(spark, root, "documents"), model), model)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best."""
+    index = term_ranking.index_documents(read_table(spark, root, "documents"))
+    return term_ranking.rank_documents(index, read_table(spark, root, "benchmark"))
