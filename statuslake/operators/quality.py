@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statuslake.functions.json import has_text_fields, is_blank, is_single_json_object, parse_status
+from statuslake.functions.exact_json import exact_values, value_at
+from statuslake.functions.fields import RETWEETED
+from statuslake.functions.json import OPAQUE, has_text_fields, is_blank, is_single_json_object, parse_status
 from statuslake.schema import CORRUPT_COLUMN, STATUS_COLUMNS
 
 ACCEPTED, BLANK, MALFORMED, NO_ID = "accepted", "blank", "malformed", "no_id"
@@ -46,11 +48,29 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.withColumn("verdict", verdict)
 
 
-def accepted_statuses(classified: DataFrame, keep=("line_id", "collect_date")) -> DataFrame:
-    """Accepted lines as flat status rows (status fields at top level)."""
-    return classified.where(F.col("verdict") == ACCEPTED).select(
-        *[F.col(c) for c in keep], *[F.col(f"status.{c}").alias(c) for c in STATUS_COLUMNS]
-    )
+def accepted_statuses(classified: DataFrame, keep=("line_id", "collect_date"), line_col: str = "line") -> DataFrame:
+    """Accepted lines as flat status rows (status fields at top level).
+
+    Fields that may hold any JSON value come as they are written in the line.  Few lines have
+    one, and only those are scanned for it.
+    """
+    inner = [f"{RETWEETED}.{c}" for c in OPAQUE]
+    given = F.coalesce(*[F.col(f"status.{c}") for c in (*OPAQUE, *inner)]).isNotNull()
+    rows = classified.where(F.col("verdict") == ACCEPTED).withColumn("_exact", F.when(given, exact_values(F.col(line_col), [*OPAQUE, *inner])))
+
+    def exact(path: str) -> F.Column:
+        return F.coalesce(value_at(F.col("_exact"), path), F.col(f"status.{path}"))
+
+    def field(name: str) -> F.Column:
+        if name in OPAQUE:
+            return exact(name)
+        own = F.col(f"status.{name}")
+        if name == RETWEETED:
+            for c in OPAQUE:
+                own = own.withField(c, exact(f"{RETWEETED}.{c}"))
+        return own
+
+    return rows.select(*[F.col(c) for c in keep], *[field(c).alias(c) for c in STATUS_COLUMNS])
 
 
 def rejects(classified: DataFrame, keep=("line_id", "collect_date"), line_col: str = "line") -> DataFrame:
@@ -63,7 +83,7 @@ def rejects(classified: DataFrame, keep=("line_id", "collect_date"), line_col: s
 def quarantine(lines: DataFrame, keep=("line_id", "collect_date"), line_col: str = "line"):
     """Split lines into ``(accepted statuses, rejects)``; persist ``lines`` if both are used."""
     classified = classify_lines(lines, line_col)
-    return accepted_statuses(classified, keep), rejects(classified, keep, line_col)
+    return accepted_statuses(classified, keep, line_col), rejects(classified, keep, line_col)
 
 
 class MalformedLineError(ValueError):
