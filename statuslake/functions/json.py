@@ -87,3 +87,8 @@ def status_json(status: Column) -> Column:
     return F.to_json(status, {"ignoreNullFields": "false"})
 
 
+def variant_type(value: Column) -> Column:
+    """The JSON type of a variant: object, array, string, number, boolean or null."""
+    schema = F.schema_of_variant(value)
+    named = F.when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array")
+    return named.when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean").when(schema == "VOID", "null").otherwise("number")

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word character of any script: letter, digit or underscore.
-_WORD_CHAR = r"[\p{L}\p{N}_]"
+WORD_CHAR = r"[\p{L}\p{N}_]"
 
 # An anchor such as <a href="..." rel="nofollow">Client Name</a>.
 ANCHOR_PATTERN = r"(?s)^<a\s[^>]*>(.*)</a>$"
@@ -21,7 +21,7 @@ def term_pattern(term: str) -> str:
     edges, spaces, '#', punctuation and newlines are boundaries.  Accents are
     significant ('marea' does not match 'maréa').
     """
-    return f"(?iu)(?<!{_WORD_CHAR}){re.escape(term)}(?!{_WORD_CHAR})"
+    return f"(?iu)(?<!{WORD_CHAR}){re.escape(term)}(?!{WORD_CHAR})"
 
 
 def mentions_term(text: Column, term: str) -> Column:

@@ -59,6 +59,11 @@ def raw_key_inventory(spark, root):
     return audit.raw_key_inventory(status_lines(spark, root))
 
 
+def nested_field_inventory(spark, root):
+    """Every field of the landed objects at any depth, with its types, per collect day."""
+    return audit.nested_field_inventory(status_lines(spark, root))
+
+
 def lines_posts_table(spark, root):
     """posts rows straight from accepted lines of the normal day files."""
     p = normalize.posts(accepted(spark, root), RUN_TS, keep=["line_id", "collect_date"])
