@@ -5,8 +5,8 @@ neighbours to the smallest node it knows (large star), then does the same among
 smaller neighbours (small star).  Each pass flattens the trees, so the passes grow with
 the logarithm of the graph and not with the length of a chain.  It runs until nothing
 changes.  A node's smallest neighbour is an aggregate that is combined before the
-shuffle, and links meet it in a join whose large partitions adaptive execution splits,
-so a hub is not one task's work.
+shuffle.  It is stored before the links meet it: the join then has a shuffle of its own on
+each side, and adaptive execution splits a hub's links over several tasks.
 """
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    low = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest")
     return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Links run from the larger node ``a`` to the smaller ``b``, and so do those returned."""
-    low = links.groupBy("a").agg(F.min("b").alias("low"))
+    low = stored(links.groupBy("a").agg(F.min("b").alias("low")), "lowest")
     moved = links.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(low.select("a", F.col("low").alias("b"))).distinct()

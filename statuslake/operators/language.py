@@ -77,7 +77,12 @@ def language_units(statuses: DataFrame, text: Column) -> DataFrame:
 
 
 def fill_languages(units: DataFrame) -> DataFrame:
-    """Predict a language for units whose language is missing or undetermined."""
+    """Predict a language for units whose language is missing or undetermined.
+
+    Where no unit has a known language there is nothing to learn from, and no row comes back.
+    """
     labelled = units.where(F.col("lang").isin(*LANGUAGES) & F.col("text").isNotNull())
     unlabelled = units.where((F.col("lang").isNull() | (F.col("lang") == UNDETERMINED)) & F.col("text").isNotNull())
+    if labelled.isEmpty():
+        return unlabelled.select("id_str", "lang").limit(0)
     return predict(train(labelled), unlabelled)

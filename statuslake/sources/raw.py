@@ -38,9 +38,9 @@ def write_raw_lines(lines: DataFrame, root: str, mode: str = "append") -> None:
 
 def read_day(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Read the raw archive (all days, or one day with partition pruning)."""
-    df = (spark.read.option("lineSep", "\n").text(root)
-          .withColumnRenamed("value", "line"))
-    df = df.withColumn("collect_date", F.col("collect_date").cast("date"))
+    df = spark.read.option("lineSep", "\n").text(root).withColumnRenamed("value", "line")
+    # an archive without lines has no folder that gives the day
+    df = df.withColumn("collect_date", (F.col("collect_date") if "collect_date" in df.columns else F.lit(None)).cast("date"))
     if day is not None:
         df = df.where(F.col("collect_date") == F.lit(day).cast("date"))
     return df
