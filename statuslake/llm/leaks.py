@@ -1,19 +1,20 @@
 """Finds passages of benchmark items in documents.
 
-An item is compared with windows of a document that have as many words as the item, by the
-weighted similarity of their five-word shingles.
-
-No window that is similar enough is missed.  It must hold most of the item's weight, so it
-has at least one of the item's rarest shingles, if so many of these are listed that the
-others weigh too little.  Around each listed shingle that a document holds, running sums of
-weights bound the similarity of every window, and those that may reach it are compared.
+An item is compared with windows of a document that have as many five-word shingles as the item.
+Windows and items get SimHash fingerprints, in which a shingle counts by its weight.  Eight
+blocks of eight bits index the items of each length: of two fingerprints that differ in at most
+23 bits, one block differs in at most two bits, so looking up each block with up to two changes
+misses none of them.  The weighted similarity of the shingles then decides.
+
+A window that shares no shingle with an item of its length has similarity zero, so no
+fingerprint is made for it.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,10 @@ from statuslake.llm.words import WordHashes
 WORD = re.compile(r"\w+")
 SHINGLE = 5
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
+#: Bits in which the fingerprints of an item and a window may differ.
+RADIUS = 23
+#: Pairs of a window and an item that are looked at together.
+PAIRS = 2_000_000
 #: Sums of weights in another order may differ by this share.
 ROUNDING = 1e-9
 #: Characters of items that one pass over the documents looks for.
@@ -118,68 +123,64 @@ class ShingleWeights:
 
 
 class LeakIndex:
-    """The items of one pass, listed by their rarest shingles."""
+    """The items of one pass, by the fingerprints of those with equal numbers of shingles."""
 
     def __init__(self, items: list[tuple[object, str]], weights: ShingleWeights, similarity: float):
         hashes = WordHashes()
         own = [(i, s) for i, t in sorted(items, key=lambda x: str(x[0])) if len(s := shingles(t, hashes))]
         self.ids, self.items = [i for i, _ in own], [s for _, s in own]
         self.weights, self.similarity = weights, similarity
-        self.totals, listed = [], []
-        for item in self.items:
-            weight = weights.of(item)
-            self.totals.append(weight.sum())
-            order = np.argsort(-weight, kind="stable")
-            rest = self.totals[-1] - np.cumsum(weight[order])
-            enough = np.argmax(rest < similarity * self.totals[-1] * (1 - ROUNDING))
-            listed.append(np.unique(item[order[: enough + 1]]))
-        keys = np.concatenate([np.empty(0, np.uint64), *listed])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], np.repeat(np.arange(len(listed)), [len(x) for x in listed])[order]
+        self.totals = [weights.of(item).sum() for item in self.items]
+        self.sizes: dict[int, set[int]] = defaultdict(set)  # of the items that hold a shingle
+        by_size = defaultdict(list)
+        for k, item in enumerate(self.items):
+            by_size[len(item)].append(k)
+            for x in item.tolist():
+                self.sizes[x].add(len(item))
         self.filter = np.zeros(1 << 24, bool)
-        self.filter[keys >> np.uint64(40)] = True
+        self.filter[np.array(list(self.sizes), np.uint64) >> np.uint64(40)] = True
+        self.blocks = {n: Blocks(np.array(k), np.concatenate([fingerprints(self.items[i], weights.of(self.items[i]), n) for i in k])) for n, k in by_size.items()}
 
     def search(self, text: np.ndarray) -> list[tuple[object, int, int, float]]:
         """The best window of each item that reaches the similarity."""
         near = np.flatnonzero(self.filter[text >> np.uint64(40)])
-        low = np.searchsorted(self.keys, text[near])
-        size = np.searchsorted(self.keys, text[near], "right") - low
-        if not size.any():
+        hits: dict[int, list[int]] = defaultdict(list)
+        for at, shingle in zip(near.tolist(), text[near].tolist()):
+            for size in self.sizes.get(shingle, ()):
+                hits[size].append(at)
+        if not hits:
             return []
-        at = np.repeat(near, size)
-        owner = self.owners[np.repeat(low - np.cumsum(size) + size, size) + np.arange(len(at))]
-        order = np.argsort(owner, kind="stable")
-        at, owner = at[order], owner[order]
-        weight = self.weights.of(text)
-        found = []
-        for hits in np.split(np.arange(len(at)), np.flatnonzero(np.diff(owner)) + 1):
-            item = int(owner[hits[0]])
-            best = self._best(text, weight, item, at[hits])
-            if best:
-                found.append((self.ids[item], best[1], min(len(self.items[item]), len(text)) + SHINGLE - 1, best[0]))
-        return found
-
-    def _best(self, text: np.ndarray, weight: np.ndarray, item: int, hits: np.ndarray) -> tuple[float, int] | None:
-        """Similarity and start of the best window that holds one of the ``hits``."""
+        weight, best = self.weights.of(text), {}
+        for size, own in hits.items():
+            n, blocks = min(size, len(text)), self.blocks[size]
+            step = max(1, PAIRS // max(len(blocks.items), 64))
+            for first, last in _stretches(np.array(own), n, len(text)):
+                for a in range(first, last + 1, step):
+                    end = min(a + step - 1, last) + n
+                    part, weights = text[a:end], weight[a:end]
+                    for item, starts in blocks.near(fingerprints(part, weights, n)):
+                        match = self._best(part, weights, item, n, starts)
+                        if match and (item not in best or (match[0], -a - match[1]) > (best[item][0], -best[item][1])):
+                            best[item] = match[0], a + match[1], n
+        return [(self.ids[i], start, n + SHINGLE - 1, value) for i, (value, start, n) in sorted(best.items())]
+
+    def _best(self, text: np.ndarray, weight: np.ndarray, item: int, n: int, starts: np.ndarray) -> tuple[float, int] | None:
+        """Similarity and start of the best of some windows; running sums bound each of them."""
         own, total = self.items[item], self.totals[item]
-        n = min(len(own), len(text))
-        low, high = np.maximum(hits - n + 1, 0), np.minimum(hits, len(text) - n)
-        apart = np.flatnonzero(low[1:] > high[:-1] + 1)
+        sums = np.cumsum([np.zeros(2), *np.stack([weight, weight * np.isin(text, own)], 1)], axis=0)
+        whole, both = (sums[starts + n] - sums[starts]).T
+        bound = both / (whole + total - both)
+        able = np.flatnonzero(bound >= self.similarity * (1 - ROUNDING))
         best = None
-        for first, last in zip(low[np.append(0, apart + 1)].tolist(), high[np.append(apart, len(hits) - 1)].tolist()):
-            part, weights = text[first : last + n], weight[first : last + n]
-            sums = np.cumsum([np.zeros(2), *np.stack([weights, weights * np.isin(part, own)], 1)], axis=0)
-            whole, both = (sums[n:] - sums[:-n]).T
-            bound = both / (whole + total - both)
-            able = np.flatnonzero(bound >= self.similarity * (1 - ROUNDING))
-            for k in able[np.argsort(-bound[able], kind="stable")].tolist():
-                if best and bound[k] < best[0] * (1 - ROUNDING):
-                    break
-                if best and bound[k] <= best[0] * (1 + ROUNDING) and first + k > best[1]:
-                    continue
-                value = self._similarity(part[k : k + n], own)
-                if value >= self.similarity and (not best or (value, -first - k) > (best[0], -best[1])):
-                    best = value, first + k
+        for k in able[np.argsort(-bound[able], kind="stable")].tolist():
+            start = int(starts[k])
+            if best and bound[k] < best[0] * (1 - ROUNDING):
+                break
+            if best and bound[k] <= best[0] * (1 + ROUNDING) and start > best[1]:
+                continue
+            value = self._similarity(text[start : start + n], own)
+            if value >= self.similarity and (not best or (value, -start) > (best[0], -best[1])):
+                best = value, start
         return best
 
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
@@ -189,3 +190,46 @@ class LeakIndex:
             return math.fsum(self.weights.of(np.array(list(bag.keys()), np.uint64)) * np.array(list(bag.values())))
 
         return weigh(a & b) / weigh(a | b)
+
+
+def _stretches(hits: np.ndarray, n: int, size: int) -> list[tuple[int, int]]:
+    """First and last start of the windows of length ``n`` that hold one of the ``hits``, which ascend."""
+    low, high = np.maximum(hits - n + 1, 0), np.minimum(hits, size - n)
+    apart = np.flatnonzero(low[1:] > high[:-1] + 1)
+    return list(zip(low[np.append(0, apart + 1)].tolist(), high[np.append(apart, len(hits) - 1)].tolist()))
+
+
+def fingerprints(text: np.ndarray, weight: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of every run of ``size`` shingles: a bit is set if shingles of over half the weight have it."""
+    bits = np.unpackbits(text.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    total = np.zeros((len(text) + 1, 65))
+    np.cumsum(np.column_stack([bits * weight[:, None], weight]), axis=0, out=total[1:])
+    own = total[size:] - total[:-size]
+    return np.packbits(2 * own[:, :64] > own[:, 64:] * (1 + ROUNDING), axis=1, bitorder="little").view("<u8").ravel()
+
+
+class Blocks:
+    """Fingerprints of items, listed by the value of each block and by all values up to two bits away."""
+
+    CHANGES = np.array([a | b for i, a in enumerate([0, *(1 << k for k in range(8))]) for b in [0, *(1 << k for k in range(8))][i + (i > 0) :]], np.uint8)
+
+    def __init__(self, items: np.ndarray, marks: np.ndarray):
+        self.items, self.marks = items, marks
+        self._lists = []
+        for block in marks.view(np.uint8).reshape(-1, 8).T:
+            values = (block[:, None] ^ self.CHANGES).ravel()
+            order = np.argsort(values, kind="stable")
+            self._lists.append((np.searchsorted(values[order], np.arange(257)), order // len(self.CHANGES)))
+
+    def near(self, marks: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """Each item with the places in ``marks`` that differ from it in at most ``RADIUS`` bits."""
+        pairs = []
+        for block, (start, own) in zip(marks.view(np.uint8).reshape(-1, 8).T, self._lists):
+            low, size = start[block], start[block.astype(int) + 1] - start[block]
+            at = np.repeat(np.arange(len(marks)), size)
+            k = own[np.repeat(low - np.cumsum(size) + size, size) + np.arange(len(at))]
+            close = np.bitwise_count(marks[at] ^ self.marks[k]) <= RADIUS
+            pairs.append(k[close] * len(marks) + at[close])
+        item, at = np.divmod(np.unique(np.concatenate(pairs)), len(marks))
+        parts = np.flatnonzero(np.diff(item)) + 1
+        return [(int(self.items[k[0]]), a) for k, a in zip(np.split(item, parts), np.split(at, parts)) if len(k)]
