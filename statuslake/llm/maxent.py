@@ -16,9 +16,10 @@ of the texts are joined with, so no task holds the vocabulary.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,7 @@ class LanguageModel:
     own: dict[int, int]
     class_total: np.ndarray
     weights: np.ndarray
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 class Lexicon(dict):
@@ -97,6 +99,18 @@ class Lexicon(dict):
             yield ids, np.array(sizes), np.concatenate(parts)
 
 
+_lexicons: dict[str, Lexicon] = {}
+
+
+def _shared_lexicon(model: LanguageModel | None) -> Lexicon:
+    """The lexicon that the tasks of a process share: it knows the words of earlier tasks."""
+    name = model.name if model else ""
+    if name not in _lexicons:
+        _lexicons.clear()
+        _lexicons[name] = Lexicon(model.frequent, model.own) if model else Lexicon({}, {}, keep=500_000)
+    return _lexicons[name]
+
+
 def ending(word: bytes) -> int:
     return zlib.crc32(word.rstrip(b".,;:!?")[-2:]) % GROUPS
 
@@ -141,7 +155,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     words = model.words
-    light = LanguageModel(None, model.tokens, model.distinct, model.frequent, model.own, model.class_total, model.weights)
+    light = replace(model, words=None)
     texts = stored(
         docs.select("doc_id", "text").mapInArrow(
             _scorer(light), f"row long, doc_id {kind}, n_tokens long, n_known long, counted double, shift double, words array<long>, times array<int>"
@@ -162,7 +176,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lexicon = Lexicon({}, {}, keep=500_000)
+    lexicon = _shared_lexicon(None)
     total, before = np.zeros(len(lexicon.hash), np.int64), 0
 
     def rows() -> pa.RecordBatch:
@@ -204,10 +218,11 @@ def _probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _learner(model: LanguageModel, batch: int = 8192, rate: float = 0.3):
-    frequent, own, weights = model.frequent, model.own, model.weights
+    model = replace(model, words=None)
+    weights = model.weights
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(frequent, own)
+        lexicon = _shared_lexicon(model)
         w, past, seen = weights.copy(), np.full(weights.shape, 1.0, np.float32), np.zeros(len(weights), np.float32)
         step_size = 128  # grows with what was learned, so that small corpora get many steps too
         for _, sizes, words in lexicon.blocks(batches):
@@ -238,7 +253,7 @@ def _learner(model: LanguageModel, batch: int = 8192, rate: float = 0.3):
 
 def _scorer(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.frequent, model.own)
+        lexicon = _shared_lexicon(model)
         within = np.log10(model.class_total)
         row, kind = TaskContext.get().partitionId() << 33, None
 
