@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 UNKNOWN_COST = 10.0
+#: Distinct words that a task counts before it parts them; it changes speed only.
+KEPT_WORDS = 500_000
 
 
 def is_piece(model, i: int) -> bool:
@@ -42,11 +45,17 @@ def piece_scores(docs: DataFrame, path: str) -> np.ndarray:
     import sentencepiece
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = sentencepiece.SentencePieceProcessor(model_file=path), Counter()
+        model, words = sentencepiece.SentencePieceProcessor(model_file=path), Counter()
+        parts, total = word_pattern(model), np.zeros(model.get_piece_size(), np.int64)
         for batch in batches:
             for text in batch.column("text"):
-                seen.update(model.encode(text.as_py() or ""))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int32()), pa.array(seen.values(), pa.int64())], names=["piece", "n"])
+                words.update(parts.findall(model.normalize(text.as_py() or "")))
+                if len(words) > KEPT_WORDS:
+                    total += _pieces_of(words, model)
+                    words.clear()
+        total += _pieces_of(words, model)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], names=["piece", "n"])
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     counts = np.ones(model.get_piece_size())
@@ -56,6 +65,28 @@ def piece_scores(docs: DataFrame, path: str) -> np.ndarray:
     return np.where(pieces, np.log(counts / counts[pieces].sum()), 0.0)
 
 
+def word_pattern(model) -> re.Pattern:
+    """Words of normalized texts, each with the spaces before it."""
+    if any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in range(model.get_piece_size()) if is_piece(model, i)):
+        return re.compile("(?s).+")  # pieces with a space inside join words, and then a text is solved as one
+    return re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+
+def _pieces_of(words: Counter, model) -> np.ndarray:
+    """How often each piece occurs in ``words``; each distinct word is parted once."""
+    total = np.zeros(model.get_piece_size(), np.int64)
+    first = SPACE if model.normalize("a").startswith(SPACE) else ""  # the library adds it to every text but the empty one
+    if words.get(first):
+        total[model.piece_to_id(first)] += words[first]
+    names = [w for w in words if w != first]
+    for a in range(0, len(names), 10_000):
+        some = names[a : a + 10_000]
+        ids = model.encode([w.removeprefix(first).replace(SPACE, " ") for w in some], num_threads=1)
+        times = np.repeat([words[w] for w in some], list(map(len, ids)))
+        np.add.at(total, np.fromiter(chain.from_iterable(ids), np.int64), times)
+    return total
+
+
 class PieceCounter:
     """Counts by the pieces of a ``sentencepiece`` model file and a score for each id."""
 
@@ -66,18 +97,15 @@ class PieceCounter:
         self._model = model = sentencepiece.SentencePieceProcessor(model_file=path)
         self._automaton = ahocorasick.Automaton()
         scores = []
-        crossing = False
         for i in range(model.get_piece_size()):
             if is_piece(model, i):
                 piece, score = model.id_to_piece(i), float(by_id[i])
                 self._automaton.add_word(piece, (len(piece), score))
                 scores.append(score)
-                crossing = crossing or SPACE in piece.lstrip(SPACE)
         self._automaton.make_automaton()
         self._unknown = min(scores) - UNKNOWN_COST
         self._bytes = any(model.is_byte(i) for i in range(model.get_piece_size()))
-        # pieces that hold a space inside join words, and then a text is solved as one
-        self._words = re.compile("(?s).+") if crossing else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self._words = word_pattern(model)
         self._keep, self._known = keep, {}
 
     def count(self, text: str | None) -> int:
