@@ -47,7 +47,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 24,
         if not len(ids) or not len(query_ids):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         forest = Forest(own, trees, seed)
-        found = [_best(query_id, ids, forest.meet(q, share), q, own, k) for query_id, q in zip(query_ids, wanted)]
+        found = [_best(query_id, ids, forest.meet(q, share, k + 1), q, own, k) for query_id, q in zip(query_ids, wanted)]
         size = [len(f[0]) for f in found]
         return pa.Table.from_arrays(
             [pa.array(np.repeat(query_ids, size)), pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]))],
@@ -103,8 +103,8 @@ class Forest:
     def _strings(own: np.ndarray, planes: np.ndarray) -> np.ndarray:
         return np.packbits(own @ planes > 0, axis=1).view(">u4").ravel().astype(np.int64)
 
-    def meet(self, query: np.ndarray, share: float) -> np.ndarray:
-        """Rows whose strings share the longest prefixes with the query's, in any tree."""
+    def meet(self, query: np.ndarray, share: float, least: int) -> np.ndarray:
+        """Rows whose strings share the longest prefixes with the query's, in any tree; ``least`` of them, if there are."""
         strings = [int(self._strings(query[None], planes)[0]) for planes in self._planes]
         met, count = np.zeros(self._size, bool), 0
         for free in range(BITS + 1):  # the last bits, which may differ
@@ -112,6 +112,6 @@ class Forest:
                 low = string >> free << free
                 met[order[np.searchsorted(own, low) : np.searchsorted(own, low + (1 << free))]] = True
             count = np.count_nonzero(met)
-            if count >= share * self._size:
+            if count >= max(share * self._size, least):
                 break
         return np.flatnonzero(met)
