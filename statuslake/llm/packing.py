@@ -24,8 +24,9 @@ from statuslake.llm.tokens import END_ID, ByteEncoder, shared_encoder
 
 #: Longest stretch of ids without a place to cut.
 STEP = 64
-#: Ids that are planned together; the last windows of a plan are planned again with what follows.
-PLANNED, REPLANNED = 400_000, 8
+#: Ids that are planned together, or so many windows if they are more; the last windows of a plan
+#: are planned again with what follows.
+PLANNED, WINDOWS, REPLANNED = 400_000, 32, 8
 
 PIECES = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -55,7 +56,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, document
             kind = batch.schema.field("doc_id").type
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 stream.add(doc_id, encoder.encode(text.as_py()) + END_ID.to_bytes(4, "little"))
-                if stream.size >= PLANNED:
+                if stream.size >= max(PLANNED, WINDOWS * length):
                     yield stream.cut(kind, last=False)
         if stream.size:
             yield stream.cut(kind, last=True)
