@@ -72,7 +72,8 @@ def group_near_copies(docs: DataFrame, shingle: int = 3) -> DataFrame:
     known = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "known")
     groups = connected_components(close_fingerprints(known.select("fingerprint")))
     known = known.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = known.groupBy("component").agg(F.min("least").alias("component_id"))
+    # stored, so that the join below can split a large group
+    least = stored(known.groupBy("component").agg(F.min("least").alias("component_id")), "least")
     names = known.join(least, "component").select("fingerprint", "component_id")
     return rows.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
