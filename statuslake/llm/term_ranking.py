@@ -34,7 +34,7 @@ from pyspark.sql.window import Window
 from statuslake.session import stored
 
 #: Terms of the documents that make a block.
-BLOCK_TERMS = 400_000
+BLOCK_TERMS = 150_000
 #: Characters of queries that one pass over the index looks for.
 PASS_CHARS = 5_000_000
 #: Pairs of terms with a list of their own; others are bound by their single terms.
