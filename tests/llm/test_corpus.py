@@ -380,6 +380,47 @@ def test_revealing_words_are_masked_wherever_they_stand(spark):
     assert clean[0] == f" wrote {far} to [EMAIL]" and clean[4] == "Ask , not Zaphirasson." and clean[10] == rows[5][1]
 
 
+@pytest.mark.parametrize("copies", [1, 6])
+def test_an_address_in_many_footers_masks_no_word(spark, copies):
+    # Made-up people and addresses; a name stands beside an address of its own.
+    rng = random.Random(12)
+    rows = [(i, some_words(rng, 30) + (f" Contact: office{'@'}mail.example" if i % 4 == 0 else "")) for i in range(400)]
+    rows += [(500 + i, f"{some_words(rng, 10)} Zaphira z{'@'}mail.example") for i in range(5)]
+    table = spark.createDataFrame(rows * copies, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in disclosure.sanitize(table).collect()}
+    assert all(clean[i] == re.sub(r"\S+@\S+", "[EMAIL]", t) for i, t in rows[:400])
+    assert all(clean[i] == re.sub(r"Zaphira \S+@\S+", " [EMAIL]", t) for i, t in rows[400:])
+
+
+def test_neighbours_of_a_tiny_table(spark):
+    rng = np.random.default_rng(9)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(6, 16)))], "vec_id long, embedding array<double>")
+    found = hash_forest.nearest(table, table).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: 5 for i in range(6)}
+
+
+def test_long_sequences(spark):
+    docs = spark.createDataFrame([(i, "tree river stone. " * 9_000) for i in range(40)], "doc_id long, text string").coalesce(1)
+    rows = packing.pack_documents(docs, tokenizer_file(BYTES), length=262_144).select("sequence_id", "length", "doc_tokens", "start").collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r.sequence_id] += r.length
+    assert sum(sizes.values()) == sum(r.doc_tokens for r in rows if not r.start) > 1_000_000 and max(sizes.values()) <= 262_144
+
+
+def test_language_model_counts_equal_plain_ones(spark):
+    rng = random.Random(13)
+    rows = [(i, some_words(rng, rng.randint(0, 40)).replace("tree", "Tree")) for i in range(80)] + [(200, None), (201, "É é"), (3, "again"), (3, "again")]
+    table = spark.createDataFrame([(*r, "x", 0) for r in rows], "doc_id long, text string, words string, row int")
+    model = maxent.train(table.where("doc_id < 60"))
+    tokens = lambda t: [*(t or "").encode().lower().split(), None]
+    seen = Counter(w for i, t in rows if i < 60 for w in tokens(t))
+    assert model.tokens == seen.total()
+    plain = lambda t: sum(np.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in tokens(t))
+    got = sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in maxent.score(table, model).collect())
+    assert got == sorted((i, len(tokens(t)), sum(w in seen for w in tokens(t)), round(float(plain(t)), 6)) for i, t in rows)
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
