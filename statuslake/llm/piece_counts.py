@@ -10,13 +10,14 @@ unigram tokenizers do: of equal scores, the one whose last piece is longest stay
 character that no piece covers costs ten less than the worst piece, and counts as its UTF-8
 bytes where the vocabulary has byte pieces, or else as one token.
 
-No piece runs from one word into the next, so words are solved one by one, and each task
-keeps the counts of those it has seen.
+No piece runs from one word into the next, so words are solved one by one, and the tasks of a
+process share the counts of those they have seen.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -140,6 +141,17 @@ class PieceCounter:
         return pieces[-1]
 
 
+_counters: dict[str, PieceCounter] = {}
+
+
+def _shared_counter(name: str, model: str, scores: np.ndarray) -> PieceCounter:
+    """The counter that the tasks of a process share: it knows the words of earlier tasks."""
+    if name not in _counters:
+        _counters.clear()
+        _counters[name] = PieceCounter(model, scores)
+    return _counters[name]
+
+
 def count_tokens(docs: DataFrame, model: str, scores: np.ndarray | None = None) -> DataFrame:
     """``doc_id, n_tokens`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -149,9 +161,10 @@ def count_tokens(docs: DataFrame, model: str, scores: np.ndarray | None = None)
     """
 
     scores = piece_scores(docs, model) if scores is None else scores
+    name = f"{model} {uuid.uuid4().hex}"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(model, scores)
+        counter = _shared_counter(name, model, scores)
         for batch in batches:
             sizes = [counter.count(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])
