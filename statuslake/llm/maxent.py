@@ -1,24 +1,29 @@
 """A hashed maximum-entropy language model over words.
 
-The probability of a word is that of its class given the words before it, times that of the
-word within its class.  The most frequent words and the end of a text are classes of their
-own; the others share classes by their last letters.
-
-The class comes from a softmax whose features are hashes of the word before, of the word
-before that (skipping one), the pair of their classes, and the pair of the classes of the two
-words further back.  Tasks learn it by gradient
-steps on their own texts, and the weights are averaged by how often each feature was seen.
-
-Within a class, words follow their counts plus one, so unseen words have a share too.  The
+The probability of a word is that of its class given the words before it, times that of its
+slot within the class given the same words, times its share of the slot.  The most frequent
+words and the end of a text are classes of their own; the others share classes by their last
+letters, and each class deals its words to slots by their hashes.
+
+Classes and slots come from two softmaxes.  The features of a class are hashes of the word
+before, of the word before that (skipping one), the pair of their classes, and the pair of the
+classes of the two words further back.  The features of a slot are hashes of its class with
+the word before and with the one before that, and the pair of its class and the class before.
+Hashes have more room the larger the vocabulary is.  Tasks learn both by gradient steps on
+their own texts, and the weights are averaged by how often each feature was seen.
+
+Within a slot, words follow their counts plus one, so unseen words have a share too.  The
 counts of frequent words go to every task; those of all others stay in a table that the words
 of the texts are joined with, so no task holds the vocabulary.
+
+Texts are split once, by ``hash_words``; learning and scoring read the hashes.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,127 +37,151 @@ from statuslake.session import stored
 #: Classes: the end, the most frequent words, and groups of words by their ending.
 OWN, GROUPS = 11, 20
 CLASSES = 1 + OWN + GROUPS
-#: Rows of the weights: two word features, then two pairs of classes.
-WORD_ROWS = 1 << 13
-PAIRS = 2 * WORD_ROWS
-ROWS = PAIRS + 2 * CLASSES**2
+#: Slots of a class; as many as classes, so that both softmaxes share one table of weights.
+SLOTS = CLASSES
 #: Words whose counts every task has.
 FREQUENT = 1 << 16
 #: Words that are handled at a time.
-BLOCK = 40_000
-START, END = 0, 1
-END_HASH = -1
+BLOCK = 100_000
+#: Stand for the end of a text and for what comes before its start; no word has these hashes.
+END, START = -1, -2
 
 
 @dataclass
 class LanguageModel:
     """``words`` counts the training words by hash; ``tokens`` and ``distinct`` include the ends."""
 
-    words: DataFrame
+    words: DataFrame | None
     tokens: int
     distinct: int
-    frequent: dict[int, int]
-    own: dict[int, int]
-    class_total: np.ndarray
+    #: Hashes of the frequent words in ascending order, and their counts.
+    frequent: np.ndarray
+    counts: np.ndarray
+    #: Hashes of the words that are their own class and of the end, ascending, and their classes.
+    own: np.ndarray
+    own_class: np.ndarray
+    #: Counts plus one of all words of a class and slot, and one for an unseen word.
+    slot_total: np.ndarray
+    #: Bits of a hashed feature.
+    bits: int
     weights: np.ndarray
 
+    def classes(self, words: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
+        return np.where(self.own[at] == words, self.own_class[at], 1 + OWN + (words & 31))
 
-class Lexicon(dict):
-    """Numbers the words of a task, with the hash, count and class of each."""
+    def seen(self, words: np.ndarray) -> np.ndarray:
+        """Counts of frequent words; -1 for all others."""
+        if not len(self.frequent):
+            return np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == words, self.counts[at], -1)
 
-    def __init__(self, frequent: dict[int, int], own: dict[int, int], keep: int = 1_000_000):
+
+class WordKeys(dict):
+    """The hash of each word; its last five bits are the group of the word's ending."""
+
+    def __init__(self, keep: int = 1_000_000):
         super().__init__()
-        self._frequent, self._own, self.keep = frequent, own, keep
-        self.hash, self.count, self.kind = np.zeros(keep + BLOCK, np.int64), np.full(keep + BLOCK, -1), np.zeros(keep + BLOCK, np.int64)
-        self.hash[END], self.count[END], self.kind[END] = END_HASH, frequent.get(END_HASH, 0), 0
+        self._keep, self._endings = keep, {}
 
     def __missing__(self, word: bytes) -> int:
-        i = self[word] = len(self) + 2
-        if i >= len(self.hash):
-            self.hash, self.count, self.kind = (np.concatenate([x, x]) for x in (self.hash, self.count, self.kind))
-        value = xxhash.xxh64_intdigest(word, 42) >> 1
-        self.hash[i], self.count[i] = value, self._frequent.get(value, -1)
-        self.kind[i] = self._own.get(value) or 1 + OWN + ending(word)
-        return i
-
-    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-        """The ids, sizes and words of some texts at a time; each text ends with ``END``."""
-        ids, sizes, parts, size = [], [], [], 0
+        if len(self) >= self._keep:
+            self.clear()
+        end = word.rstrip(b".,;:!?")[-2:]
+        group = self._endings.get(end)
+        if group is None:
+            group = self._endings[end] = zlib.crc32(end) % GROUPS
+        value = self[word] = (xxhash.xxh64_intdigest(word, 42) >> 1 & ~31) | group
+        return value
+
+
+def hash_words(docs: DataFrame) -> DataFrame:
+    """``doc_id, words`` for every row of ``docs`` (``doc_id``, ``text``), stored.
+
+    ``words`` holds the hashes of the text's words, lower-cased in A-Z, and ``END``.  A null or
+    empty text is just an end.  Repeated rows stay, and other columns are ignored.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = WordKeys()
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                words = (text.as_py() or "").encode("utf-8", "replace").lower().split()
-                own = np.empty(len(words) + 1, np.int64)
-                own[:-1] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-                own[-1] = END
-                ids.append(doc_id)
-                sizes.append(len(own))
-                parts.append(own)
-                size += len(own)
-                if size >= BLOCK:
-                    yield ids, np.array(sizes), np.concatenate(parts)
-                    ids, sizes, parts, size = [], [], [], 0
-                    if len(self) >= self.keep:
-                        self.clear()
-        if ids:
-            yield ids, np.array(sizes), np.concatenate(parts)
-
-
-def ending(word: bytes) -> int:
-    return zlib.crc32(word.rstrip(b".,;:!?")[-2:]) % GROUPS
-
-
-def train(docs: DataFrame, passes: int = 1) -> LanguageModel:
-    """Learn from all rows of ``docs`` (``doc_id``, ``text``); null texts are empty ones."""
-    docs = docs.select("doc_id", "text")
-    words = stored(docs.mapInArrow(_count, "word long, ending byte, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")), "words")
+            for a in range(0, len(batch), 500):
+                part, found, ends = batch.slice(a, 500), [], [0]
+                for text in part.column("text"):
+                    found += map(keys.__getitem__, (text.as_py() or "").encode("utf-8", "replace").lower().split())
+                    found.append(END)
+                    ends.append(len(found))
+                words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(found, np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), words], names=["doc_id", "words"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return stored(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, words array<long>"), "hashed")
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The ids, sizes and words of some whole texts at a time."""
+    for batch in batches:
+        ids, texts = batch.column("doc_id"), batch.column("words")
+        ends, words = texts.offsets.to_numpy(), texts.values.to_numpy()
+        a = 0
+        while a < len(ids):
+            b = max(a + 1, int(np.searchsorted(ends, ends[a] + BLOCK, "right")) - 1)
+            yield ids[a:b], np.diff(ends[a : b + 1]).astype(np.int64), words[ends[a] : ends[b]]
+            a = b
+
+
+def train(texts: DataFrame, passes: int = 1) -> LanguageModel:
+    """Learn from all rows of ``texts``, as ``hash_words`` gives them."""
+    words = stored(texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = {r.word: r.n for r in top}
-    own = {r.word: 1 + i for i, r in enumerate([r for r in top if r.word != END_HASH][:OWN])}
-    # a class has its words, each counted once more than seen, and one unseen word
-    total = np.ones(CLASSES)
-    for r in words.where(~F.col("word").isin([END_HASH, *own])).groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
-        total[1 + OWN + r.ending] += r.n
-    weights = np.zeros((ROWS, CLASSES), np.float32)
-    # every word has one nearest pair of classes: with these weights each class starts at its share
-    share = total.copy()
-    share[0] += frequent.get(END_HASH, 0)
-    for word, kind in own.items():
-        share[kind] += frequent[word]
-    weights[PAIRS : PAIRS + CLASSES**2] = np.log(share / share.sum())
-    model = LanguageModel(words, tokens, distinct, frequent, own, total, weights)
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    hashes, counts = (top.column(c).to_numpy() for c in ("word", "n"))
+    single = np.concatenate([[END], hashes[hashes != END][:OWN]]).astype(np.int64)
+    # a slot has its words, each counted once more than seen, and one unseen word
+    total = np.ones((CLASSES, SLOTS))
+    low = F.col("word").bitwiseAND(1023).alias("low")
+    for r in words.where(~F.col("word").isin(single.tolist())).groupBy(low).agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        total[1 + OWN + (r.low & 31), r.low >> 5] += r.n
+    order, by_hash = np.argsort(single), np.argsort(hashes)
+    bits = max(13, int(np.ceil(np.log2(4 * np.sqrt(distinct + 1)))))
+    weights = np.zeros(((4 << bits) + 3 * CLASSES**2, CLASSES), np.float32)
+    model = LanguageModel(words, tokens, distinct, hashes[by_hash], counts[by_hash], single[order], order, total, bits, weights)
+    # every word has one nearest pair of classes: with these weights each class, and each slot, starts at its share
+    share = total.sum(axis=1)
+    share[: len(single)] += np.maximum(model.seen(single), 0)
+    pairs = weights[4 << bits :].reshape(3, CLASSES, CLASSES, CLASSES)
+    pairs[0] = np.log(share / share.sum())
+    pairs[2] = np.log(total / total.sum(axis=1, keepdims=True))[:, None]
     for _ in range(passes):
-        learned = docs.mapInArrow(_learner(model), "row int, seen float, weights array<float>")
+        learned = texts.select("doc_id", "words").mapInArrow(_learner(model), "row int, seen float, weights array<float>")
         mean = [F.sum(F.col("seen") * F.col("weights")[k]) / F.sum("seen") for k in range(CLASSES)]
-        table = learned.groupBy("row").agg(F.array(*mean).alias("weights")).toArrow()
+        table = learned.groupBy("row").agg(F.array(*[m.cast("float") for m in mean]).alias("weights")).toArrow()
         if len(table):
             new = table.column("weights").combine_chunks().flatten().to_numpy().reshape(-1, CLASSES)
-            model.weights[table.column("row").to_numpy()] = new
+            weights[table.column("row").to_numpy()] = new
     return model
 
 
-def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``docs``.
+def score(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, n_tokens, n_known, base_score, score`` for every row that ``hash_words`` gave.
 
     Scores are log10 probabilities of the whole text and its end: ``score`` by the model,
     ``base_score`` by the counts plus one of single words.  ``n_known`` counts the tokens seen
-    in training.  A null or empty text is just an end.  Repeated rows come back as often as
-    they occur; other columns are ignored; an empty table gives no rows.
+    in training.  Repeated rows come back as often as they occur; an empty table gives no rows.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    words = model.words
-    light = LanguageModel(None, model.tokens, model.distinct, model.frequent, model.own, model.class_total, model.weights)
-    texts = stored(
-        docs.select("doc_id", "text").mapInArrow(
-            _scorer(light), f"row long, doc_id {kind}, n_tokens long, n_known long, counted double, shift double, words array<long>, times array<int>"
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    scored = stored(
+        texts.select("doc_id", "words").mapInArrow(
+            _scorer(replace(model, words=None)), f"row long, doc_id {kind}, n_tokens long, n_known long, counted double, shift double, words array<long>, times array<int>"
         ),
         "texts",
     )
-    rare = texts.select("row", F.explode(F.arrays_zip("words", "times")).alias("x")).select("row", F.col("x.words").alias("word"), F.col("x.times").alias("times"))
+    rare = scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("x")).select("row", F.col("x.words").alias("word"), F.col("x.times").alias("times"))
     # a word that no training text has adds nothing: log10(0 + 1) = 0
-    found = rare.join(words, "word").groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
+    found = rare.join(model.words, "word").groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
     counted = F.col("counted") + F.coalesce("more", F.lit(0.0))
-    return texts.drop("words", "times").join(found, "row", "left").select(
+    return scored.drop("words", "times").join(found, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
@@ -161,71 +190,74 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lexicon = Lexicon({}, {}, keep=500_000)
-    total, before = np.zeros(len(lexicon.hash), np.int64), 0
+def features(words: np.ndarray, sizes: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The class of each word, and the rows of the weights that speak for its class and for its slot."""
+    kinds, size = model.classes(words), 1 << model.bits
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
-    def rows() -> pa.RecordBatch:
-        seen = np.flatnonzero(total)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lexicon.hash[seen]), pa.array(np.where(seen == END, 0, lexicon.kind[seen] - 1 - OWN), pa.int8()), pa.array(total[seen])], names=["word", "ending", "n"]
-        )
+    def before(values: np.ndarray, k: int, start: int) -> np.ndarray:
+        return np.where(place >= k, np.concatenate([np.full(k, start), values])[: len(values)], start)
 
-    kept = None
-    for _, _, words in lexicon.blocks(batches):
-        if len(lexicon.hash) > len(total):
-            total = np.concatenate([total, np.zeros(len(lexicon.hash) - len(total), np.int64)])
-        own = np.bincount(words)
-        total[: len(own)] += own
-        if len(lexicon) >= lexicon.keep:  # it forgets its words after this block
-            yield rows()
-            total[:] = 0
-    yield rows()
+    def hashed(values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - model.bits)).astype(np.int64)
 
+    last, skipped = before(words, 1, START), before(words, 2, START)
+    back = [before(kinds, k, 0) for k in (1, 2, 3, 4)]
+    pairs = 4 * size + np.arange(3) * CLASSES**2
+    of_class = [hashed(last), hashed(skipped) + size, back[0] * CLASSES + back[1] + pairs[0], back[2] * CLASSES + back[3] + pairs[1]]
+    apart = kinds << 40  # the same word before speaks for other slots in each class
+    of_slot = [hashed(last ^ apart) + 2 * size, hashed(skipped ^ apart) + 3 * size, kinds * CLASSES + back[0] + pairs[2]]
+    return kinds, np.stack(of_class), np.stack(of_slot)
 
-def features(words: np.ndarray, sizes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-    """Rows of the weights that speak for the class of each word."""
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    back = [np.where(place >= k, np.concatenate([np.zeros(k, np.int64), words])[: len(words)], START) for k in (1, 2, 3, 4)]
-    kinds = [lexicon.kind[b] for b in back]
-    hashed = [(lexicon.hash[b].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(51)).astype(np.int64) for b in back[:2]]
-    pairs = [kinds[0] * CLASSES + kinds[1] + PAIRS, kinds[2] * CLASSES + kinds[3] + PAIRS + CLASSES**2]
-    return np.stack([hashed[0], hashed[1] + WORD_ROWS, *pairs]).astype(np.uint16)  # short numbers sort much faster
+
+def slots(words: np.ndarray) -> np.ndarray:
+    return words >> 5 & 31
 
 
 def _probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[0]]
+    logits = weights.take(rows[0], axis=0)
     for r in rows[1:]:
-        logits += weights[r]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+        logits += weights.take(r, axis=0)
+    np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
+    logits /= (logits @ np.ones(CLASSES, np.float32))[:, None]
     return logits
 
 
 def _learner(model: LanguageModel, batch: int = 8192, rate: float = 0.3):
-    frequent, own, weights = model.frequent, model.own, model.weights
+    model = replace(model, words=None)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(frequent, own)
-        w, past, seen = weights.copy(), np.full(weights.shape, 1.0, np.float32), np.zeros(len(weights), np.float32)
-        step_size = 128  # grows with what was learned, so that small corpora get many steps too
-        for _, sizes, words in lexicon.blocks(batches):
-            rows, kinds = features(words, sizes, lexicon), lexicon.kind[words]
+        w = model.weights.copy()
+        past, seen, place = np.ones(w.shape, np.float32), np.zeros(len(w), np.float32), np.zeros(len(w), np.int64)
+        # numpy adds numbers at given places one by one; as complex numbers, two at a time
+        half = np.arange(CLASSES // 2)
+
+        def step(rows: np.ndarray, answers: np.ndarray) -> None:
+            error = -_probabilities(w, rows)
+            error[np.arange(len(error)), answers] += 1
+            times = np.bincount(rows.ravel(), minlength=len(w))
+            used = np.flatnonzero(times)
+            place[used] = np.arange(len(used)) * len(half)
+            total = np.zeros(len(used) * len(half), np.complex64)
+            for r in rows:
+                np.add.at(total, (place[r][:, None] + half).ravel(), error.view(np.complex64).ravel())
+            slope = total.view(np.float32).reshape(-1, CLASSES)
+            sizes = past.take(used, axis=0) + slope**2
+            past[used] = sizes
+            w[used] += rate * slope / np.sqrt(sizes)
+            seen[used] += times[used]
+
+        size = 128  # grows with what was learned, so that small corpora get many steps too
+        for _, sizes, words in blocks(batches):
+            kinds, of_class, of_slot = features(words, sizes, model)
             a = 0
             while a < len(words):
-                some = rows[:, a : a + step_size]
-                error = -_probabilities(w, some)
-                error[np.arange(len(error)), kinds[a : a + step_size]] += 1
-                a, step_size = a + step_size, min(batch, step_size + step_size // 32)
-                for r in some:
-                    order = np.argsort(r, kind="stable")
-                    first = np.flatnonzero(np.diff(r[order].astype(np.int32), prepend=-1))
-                    used = r[order[first]]
-                    step = np.add.reduceat(error[order], first, axis=0)
-                    past[used] += step**2
-                    w[used] += rate * step / np.sqrt(past[used])
-                    seen[used] += np.diff(first, append=len(r))
+                b = a + size
+                step(of_class[:, a:b], kinds[a:b])
+                shared = a + np.flatnonzero(kinds[a:b] > OWN)
+                if len(shared):
+                    step(of_slot[:, shared], slots(words[shared]))
+                a, size = b, min(batch, size + size // 32)
         used = np.flatnonzero(seen)
         for part in np.array_split(used, 1 + len(used) // 5000):
             yield pa.RecordBatch.from_arrays(
@@ -236,37 +268,39 @@ def _learner(model: LanguageModel, batch: int = 8192, rate: float = 0.3):
     return learn
 
 
+def _chances(weights: np.ndarray, rows: np.ndarray, answers: np.ndarray, some: int = 8192) -> np.ndarray:
+    """Log10 of the probability of each answer."""
+    parts = [_probabilities(weights, rows[:, a : a + some])[np.arange(min(some, len(answers) - a)), answers[a : a + some]] for a in range(0, len(answers), some)]
+    return np.log10(np.maximum(np.concatenate([np.zeros(0, np.float32), *parts]), 1e-30).astype(np.float64))
+
+
 def _scorer(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.frequent, model.own)
-        within = np.log10(model.class_total)
-        row, kind = TaskContext.get().partitionId() << 33, None
-
-        def watched() -> Iterator[pa.RecordBatch]:
-            nonlocal kind
-            for batch in batches:
-                kind = batch.schema.field("doc_id").type
-                yield batch
-
-        for ids, sizes, words in lexicon.blocks(watched()):
-            rows, kinds, count = features(words, sizes, lexicon), lexicon.kind[words], lexicon.count[words]
-            chance = np.concatenate([_probabilities(model.weights, rows[:, a : a + 4096])[np.arange(min(4096, len(words) - a)), kinds[a : a + 4096]] for a in range(0, len(words), 4096)])
+        within = np.log10(model.slot_total)
+        row = TaskContext.get().partitionId() << 33
+        for ids, sizes, words in blocks(batches):
+            count = model.seen(words)
+            kinds, of_class, of_slot = features(words, sizes, model)
             counted = np.log10(np.maximum(count, 0) + 1.0)
+            shift = _chances(model.weights, of_class, kinds)
             # a word that is its own class is certain within it
-            shift = np.log10(np.maximum(chance, 1e-30)) - np.where(kinds > OWN, within[kinds], counted)
+            shared = kinds > OWN
+            slot = slots(words[shared])
+            shift[~shared] -= counted[~shared]
+            shift[shared] += _chances(model.weights, of_slot[:, shared], slot) - within[kinds[shared], slot]
             start = np.cumsum(sizes) - sizes
             add = lambda x: np.add.reduceat(x, start)
             at = np.repeat(np.arange(len(ids)), sizes)
             rare = np.flatnonzero(count < 0)
-            order = rare[np.lexsort((lexicon.hash[words[rare]], at[rare]))]
-            doc, word = at[order], lexicon.hash[words[order]]
+            order = rare[np.lexsort((words[rare], at[rare]))]
+            doc, word = at[order], words[order]
             first = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0))
             times = np.diff(first, append=len(order))
             ends = np.concatenate([[0], np.searchsorted(doc[first], np.arange(len(ids)), "right")]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.arange(row, row + len(ids))),
-                    pa.array(ids, kind),
+                    ids,
                     pa.array(sizes),
                     pa.array(add((count > 0).astype(np.int64))),
                     pa.array(add(counted)),

@@ -49,9 +49,9 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under a model of six sevenths of them."""
-    docs, apart = read_table(spark, root, "documents"), held_out("doc_id", 7, 2)
-    model = maxent.train(docs.where(~apart))
-    return maxent.score(docs, model).select(
+    texts, apart = maxent.hash_words(read_table(spark, root, "documents")), held_out("doc_id", 7, 2)
+    model = maxent.train(texts.where(~apart))
+    return maxent.score(texts, model).select(
         "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).alias("train_tokens"), "base_score", "score"
     )
 

@@ -236,33 +236,48 @@ def test_language_model_is_a_distribution_and_beats_counts(spark):
         end = rng.choice(["on", "er"])
         rows.append((i, " ".join(rng.choice("bcdfgh") + rng.choice("aeiou") + rng.choice("lmn") + end for _ in range(40))))
     table = spark.createDataFrame(rows + [(1000, None), (1001, "")], "doc_id long, text string")
-    model = maxent.train(table.where("doc_id < 500"))
-    scores = maxent.score(table, model).collect()
+    texts = maxent.hash_words(table)
+    model = maxent.train(texts.where("doc_id < 500"))
+    scores = maxent.score(texts, model).collect()
     assert len(scores) == 602
     apart = [r for r in scores if 500 <= r.doc_id < 1000]
     assert sum(r.score for r in apart) > sum(r.base_score for r in apart) + 5 * len(apart)
-    # all texts of one word, and one unseen word of each class: their first words' shares sum to one
-    words = sorted({w for _, t in rows[:500] for w in t.split()})
-    ends = maxent.score(spark.createDataFrame([(0, "")], "doc_id long, text string"), model).first()
-    assert ends.n_tokens == ends.n_known == 1 and ends.score < 0
-    first = np.full(1, maxent.START)
-    lexicon = maxent.Lexicon(model.frequent, model.own)
-    chance = maxent._probabilities(model.weights, maxent.features(first, np.array([1]), lexicon))[0]
-    total = chance[0]
-    for w in words:
-        kind, count = lexicon.kind[lexicon[w.encode()]], lexicon.count[lexicon[w.encode()]]
-        total += chance[kind] * (1 if kind <= maxent.OWN else (count + 1) / model.class_total[kind])
-    total += sum(chance[k] / model.class_total[k] for k in range(1 + maxent.OWN, maxent.CLASSES))
-    assert total == pytest.approx(1, abs=1e-5)
+    # every word, and one unseen word of each slot: after any words their shares sum to one
+    keys = maxent.WordKeys()
+    counts = {keys[w.encode()]: 0 for _, t in rows[:500] for w in t.split()}
+    for _, t in rows[:500]:
+        for w in t.split():
+            counts[keys[w.encode()]] += 1
+    shares = {}
+    for before in ([], [b"bamon"], [b"bamon", b"camer"]):
+        words = np.array([*map(keys.__getitem__, before), maxent.END])
+        _, of_class, _ = maxent.features(words, np.array([len(words)]), model)
+        chance = maxent._probabilities(model.weights, of_class[:, -1:])[0]
+        total = chance[0]
+
+        def slots_of(kind):
+            words[-1] = kind - 1 - maxent.OWN  # an unseen word of this class
+            return maxent._probabilities(model.weights, maxent.features(words, np.array([len(words)]), model)[2][:, -1:])[0]
+
+        within = {k: slots_of(k) for k in range(1 + maxent.OWN, maxent.CLASSES)}
+        for word, n in counts.items():
+            kind, slot = model.classes(np.array([word]))[0], maxent.slots(word)
+            share = 1 if kind <= maxent.OWN else within[kind][slot] * (n + 1) / model.slot_total[kind, slot]
+            shares.setdefault(word, []).append(share)
+            total += chance[kind] * share
+        total += sum(chance[k] * within[k][s] / model.slot_total[k, s] for k in within for s in range(maxent.SLOTS))
+        assert total == pytest.approx(1, abs=1e-4)
+    # within its class, too, a word's share depends on the words before it
+    assert any(max(s) > 1.01 * min(s) for s in shares.values())
 
 
 @pytest.mark.parametrize("back", [1, 2, 3, 4])
-def test_each_of_four_words_before_counts(back):
-    lexicon = maxent.Lexicon({}, {})
-    words = np.array([lexicon[w] for w in (b"seen", b"stone", b"river", b"cloud", b"north")])
+def test_each_of_four_words_before_counts(spark, back):
+    table = maxent.hash_words(spark.createDataFrame([(0, "seen stone river cloud north bread")], "doc_id long, text string"))
+    model, words = maxent.train(table), np.array(table.first().words[:5])
     other = words.copy()
-    other[-1 - back] = lexicon[b"bread"]
-    rows = [maxent.features(w, np.array([5]), lexicon)[:, -1].tolist() for w in (words, other)]
+    other[-1 - back] = table.first().words[5]
+    rows = [maxent.features(w, np.array([5]), model)[1][:, -1].tolist() for w in (words, other)]
     assert rows[0] != rows[1]
 
 
@@ -412,15 +427,24 @@ def test_language_model_counts_equal_plain_ones(spark):
     rng = random.Random(13)
     rows = [(i, some_words(rng, rng.randint(0, 40)).replace("tree", "Tree")) for i in range(80)] + [(200, None), (201, "É é"), (3, "again"), (3, "again")]
     table = spark.createDataFrame([(*r, "x", 0) for r in rows], "doc_id long, text string, words string, row int")
-    model = maxent.train(table.where("doc_id < 60"))
+    texts = maxent.hash_words(table)
+    model = maxent.train(texts.where("doc_id < 60"))
     tokens = lambda t: [*(t or "").encode().lower().split(), None]
     seen = Counter(w for i, t in rows if i < 60 for w in tokens(t))
     assert model.tokens == seen.total()
     plain = lambda t: sum(np.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in tokens(t))
-    got = sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in maxent.score(table, model).collect())
+    got = sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in maxent.score(texts, model).collect())
     assert got == sorted((i, len(tokens(t)), sum(w in seen for w in tokens(t)), round(float(plain(t)), 6)) for i, t in rows)
 
 
+def test_language_model_of_an_empty_table(spark):
+    texts = maxent.hash_words(spark.createDataFrame([(1, "stone"), (1, "stone"), (None, None)], "doc_id long, text string"))
+    model = maxent.train(texts.limit(0))
+    assert model.tokens == 0 and maxent.score(texts.limit(0), model).count() == 0
+    scores = sorted((r.n_tokens, r.n_known, r.score < 0) for r in maxent.score(texts, model).collect())
+    assert scores == [(1, 0, True), (2, 0, True), (2, 0, True)]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
