@@ -98,26 +98,35 @@ def _before(a: Column, b: Column) -> Column:
     return F.when(a["score"] != b["score"], F.when(a["score"] > b["score"], -1).otherwise(1)).when(x > y, -1).when(x < y, 1).otherwise(0)
 
 
-def untagged_mentions(statuses: DataFrame) -> DataFrame:
-    """``tag, tagged, untagged``: posts with each hashtag, and posts that only mention its word.
+def mentions_of(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``tag, post_id``, once each: which of the ``terms`` (``tag``) each text mentions as a whole word.
 
-    Case is ignored.  All tags are looked up at once: a text's words are joined with the tags.
-    A tag with other signs than those of words is found by its first word, or else its first
-    sign, and then searched for in the few texts that hold it.
+    ``texts`` (``post_id``, ``text``) and ``terms`` are in lower case.  The words of the texts are
+    joined with the terms, so the work doesn't grow with texts times terms.  A term with other
+    signs than those of words is found by its first word, or else its first sign, and then
+    searched for in the few texts that hold it.
     """
-    listed = statuses.select(post_of("id_str").alias("post_id"), F.explode(post_of("entities.hashtags.text")).alias("tag"))
-    tagged = listed.select(F.lower("tag").alias("tag"), "post_id").where("tag <> ''").distinct()
-    tags = tagged.groupBy("tag").agg(F.count("post_id").alias("tagged"))
-    texts = post_texts(statuses).select("post_id", F.lower("text").alias("text"))
     word, sign = f"({WORD_CHAR}+)", f"({WORD_CHAR}+|(?s:.))"
     first = F.regexp_extract("tag", word, 1)
-    keys = tags.select("tag", F.when(first != "", first).otherwise(F.regexp_extract("tag", sign, 1)).alias("part"))
+    keys = terms.select("tag", F.when(first != "", first).otherwise(F.regexp_extract("tag", sign, 1)).alias("part"))
     plain, odd = keys.where("tag = part").where(first != ""), keys.where((F.col("tag") != F.col("part")) | (first == ""))
     words = texts.select("post_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(word), F.lit(1)))).alias("part"))
     mentions = join_small(words, plain, "part").select("tag", "post_id")
     signs = texts.select("post_id", "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(sign), F.lit(1)))).alias("part"))
     quoted = F.regexp_replace("tag", r"([^\p{L}\p{N}])", r"\\$1")
     whole = F.concat(F.lit(f"(?<!{WORD_CHAR})"), quoted, F.lit(f"(?!{WORD_CHAR})"))
-    mentions = mentions.union(join_small(signs, odd, "part").where(F.regexp_like("text", whole)).select("tag", "post_id")).distinct()
+    return mentions.union(join_small(signs, odd, "part").where(F.regexp_like("text", whole)).select("tag", "post_id")).distinct()
+
+
+def untagged_mentions(statuses: DataFrame) -> DataFrame:
+    """``tag, tagged, untagged``: posts with each hashtag, and posts that only mention its word.
+
+    Case is ignored.  All tags are looked up at once, by :func:`mentions_of`.
+    """
+    listed = statuses.select(post_of("id_str").alias("post_id"), F.explode(post_of("entities.hashtags.text")).alias("tag"))
+    tagged = listed.select(F.lower("tag").alias("tag"), "post_id").where("tag <> ''").distinct()
+    tags = tagged.groupBy("tag").agg(F.count("post_id").alias("tagged"))
+    texts = post_texts(statuses).select("post_id", F.lower("text").alias("text"))
+    mentions = mentions_of(texts, tags.select("tag"))
     only = mentions.join(tagged, ["tag", "post_id"], "left_anti").groupBy("tag").agg(F.count("*").alias("untagged"))
     return tags.join(only, "tag", "left").select("tag", "tagged", F.coalesce("untagged", F.lit(0)).alias("untagged"))

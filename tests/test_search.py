@@ -1,5 +1,6 @@
 """Searches from stored indexes against a plain reading of every text."""
 
+import datetime as dt
 import math
 import re
 import unicodedata
@@ -9,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import sf_dir
-from statuslake.operators import word_index
-from statuslake.queries import archive, search
+from statuslake.operators import searches, word_index
+from statuslake.queries import archive, logs, search
 
 SIZES = ["sf0.01", "odd"]
 
@@ -119,3 +120,42 @@ def test_index_agrees_with_keyword_search(spark):
     held = {r.word for r in word_index.word_index(table).where("post_id = '1'").collect()}
     assert held == {"m²", "x"} and keyword_search(table, "m").count() == 1
     assert archive.keyword_index(spark, sf_dir("odd")).count() > 0
+
+
+@pytest.mark.parametrize("size", SIZES)
+def test_search_shortfall(spark, size):
+    root, texts, created = sf_dir(size), defaultdict(set), {}
+    for r in pq.read_table(f"{root}/statuses.parquet", columns=["id_str", "full_text", "created_at", "retweeted_status"]).to_pylist():
+        try:
+            i, at = int(r["id_str"]), dt.datetime.strptime(r["created_at"], "%a %b %d %H:%M:%S %z %Y").replace(tzinfo=None)
+            created[i] = min(at, created.get(i, at))
+        except (TypeError, ValueError):
+            pass
+        if r["id_str"] is not None:
+            texts[int(r["id_str"])].add((r["retweeted_status"] or r)["full_text"] or "")
+    asked = defaultdict(set)
+    for h in pq.read_table(f"{root}/search_hits.parquet").to_pylist():
+        if h["term"] and h["id_str"] is not None:
+            asked[h["collect_date"], h["term"].lower(), h["searched_at"].replace(tzinfo=None)].add(int(h["id_str"]))
+    in_words = {i: {w for t in own for w in words_of(t)} for i, own in texts.items()}
+    matching = {term: {i for i in created if term in in_words[i]} for _, term, _ in asked}
+    want = set()
+    for (day, term, at), ids in asked.items():
+        if hits := ids & matching[term]:
+            start = min(created[i] for i in hits)
+            span = {i for i in matching[term] if start <= created[i] <= at}
+            want.add((day, term, at, start, len(span), len(span - ids)))
+    got = [tuple(r) for r in logs.search_shortfall(spark, root).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and want
+
+
+def test_shortfall_over_whole_days(spark):
+    # Made-up statuses, one every six hours; the search returned the first and the last of them.
+    at = lambda h: dt.datetime(2025, 9, 1) + dt.timedelta(hours=h)
+    rows = [(str(i), "a Veldra!", at(6 * i).strftime("%a %b %d %H:%M:%S +0000 %Y"), None) for i in range(20)]
+    archive_rows = spark.createDataFrame(rows * 2, "id_str string, full_text string, created_at string, retweeted_status struct<id_str:string,full_text:string>")
+    schema = "id_str string, term string, collect_date date, searched_at timestamp"
+    hits = spark.createDataFrame([("01", "VELDRA", at(0).date(), at(110)), ("18", "veldra", at(0).date(), at(110)), ("19", "veldra", at(0).date(), at(3))], schema)
+    got = {r.searched_at: (r.span_start, r.expected, r.missed) for r in searches.search_shortfall(hits, archive_rows).collect()}
+    assert got == {at(110): (at(6), 18, 16), at(3): (at(114), 0, 0)}
+    assert searches.search_shortfall(hits.limit(0), archive_rows).count() == searches.search_shortfall(hits, archive_rows.limit(0)).count() == 0
