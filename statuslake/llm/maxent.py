@@ -223,12 +223,12 @@ def _probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _learner(model: LanguageModel, batch: int = 8192, rate: float = 0.3):
+def _learner(model: LanguageModel, batch: int = 8192, rate: float = 0.15):
     model = replace(model, words=None)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = model.weights.copy()
-        past, seen, place = np.ones(w.shape, np.float32), np.zeros(len(w), np.float32), np.zeros(len(w), np.int64)
+        past, seen, place = np.ones(len(w), np.float32), np.zeros(len(w), np.float32), np.zeros(len(w), np.int64)
         # numpy adds numbers at given places one by one; as complex numbers, two at a time
         half = np.arange(CLASSES // 2)
 
@@ -242,9 +242,11 @@ def _learner(model: LanguageModel, batch: int = 8192, rate: float = 0.3):
             for r in rows:
                 np.add.at(total, (place[r][:, None] + half).ravel(), error.view(np.complex64).ravel())
             slope = total.view(np.float32).reshape(-1, CLASSES)
-            sizes = past.take(used, axis=0) + slope**2
-            past[used] = sizes
-            w[used] += rate * slope / np.sqrt(sizes)
+            # one learning rate for each row, so that a row's past is a single number
+            past[used] += np.einsum("ij,ij->i", slope, slope) / CLASSES
+            slope *= (rate / np.sqrt(past[used]))[:, None]
+            slope += w.take(used, axis=0)
+            w[used] = slope
             seen[used] += times[used]
 
         size = 128  # grows with what was learned, so that small corpora get many steps too
