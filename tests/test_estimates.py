@@ -1,7 +1,12 @@
 """Approximate and learned reports meet their stated error bounds."""
 
 import math
+import random
+import time
+from collections import Counter
 
+import numpy as np
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -37,6 +42,33 @@ def test_language_model_holdout_accuracy(spark):
     assert preds.count() == preds.select("id_str").distinct().count()
 
 
+def test_language_model_equals_one_that_reads_every_text(spark, monkeypatch):
+    monkeypatch.setattr(language, "HELD_GRAMS", 300)
+    # Made-up texts.
+    rng = random.Random(4)
+    rows = [("en" if i % 3 else "pt", "".join(rng.choices("abcÉ 😀\n日", k=rng.randint(0, 60)))) for i in range(300)] + [("ja", ""), ("es", "x"), ("es", "x")]
+    texts = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    grams = language.with_grams(texts, ["lang"])
+    plain = Counter((r.lang, g) for r in grams.collect() for g in r.grams)
+    assert {(r.lang, r.gram): r.n for r in language.gram_totals(texts).collect()} == plain
+    model = language.train(texts, num_features=512)
+    index, hashing, bayes, _ = model.stages
+    every = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5).fit(hashing.transform(index.transform(grams)))
+    assert np.allclose(bayes.theta.toArray(), every.theta.toArray()) and np.allclose(bayes.pi.toArray(), every.pi.toArray())
+
+
+def test_long_texts_take_no_more_time_per_character(spark):
+    def seconds(texts):
+        table = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+        start = time.monotonic()
+        language.with_grams(table, []).selectExpr("sum(size(grams)) n", "max(grams[7]) g").collect()
+        return time.monotonic() - start
+
+    short = ["ab cd" * 200] * 200
+    seconds(short)
+    assert seconds(["".join(short)]) < 10 * seconds(short) + 5
+
+
 def test_quantiles_rank_error(spark):
     from statuslake.operators.analytics import latest_value
     from statuslake.functions.fields import post_of
