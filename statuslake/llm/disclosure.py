@@ -98,8 +98,9 @@ def find_disclosures(docs: DataFrame, support: int = 3, generalise: float = 0.2,
     word that reveals a value of any document, as ``start, end, kind`` with the place of the
     kind in ``KINDS``.  A word reveals a value if at least ``support`` documents hold both, they
     are at least the share ``generalise`` (or ``remove``) of all that hold the word, and that
-    share is at least ``2**bits`` times the value's share of all documents.  In a corpus of fewer
-    than ``support * 2**bits`` documents every value is rare, and only the first two count.
+    share is at least ``2**bits`` times the value's share of all documents.  For the latter,
+    ``support * 2**bits`` more documents without the value are added to any corpus: a few
+    documents alone can't show that a value is common.
     Words are runs of three or more letters, whatever their case; parts of personal data are
     not among them.
 
@@ -113,11 +114,10 @@ def find_disclosures(docs: DataFrame, support: int = 3, generalise: float = 0.2,
     names = F.array_distinct(F.transform("values", lambda v: F.xxhash64(v["kind"], v["value"])))
     # repeated rows count once
     rows = stored(found.groupBy("key").agg(F.count("*").alias("copies"), F.first(names).alias("names")), "rows")
-    documents = rows.count()
-    most = max(documents / 2**bits, support) if documents >= support * 2**bits else documents
+    documents = rows.count() + support * 2**bits
     # a value of fewer documents has no word that reaches the support, and one of more is no news
     holders = rows.select(F.explode("names").alias("value")).groupBy("value").agg(F.count("*").alias("holders"))
-    often = holders.where(F.col("holders").between(support, most))
+    often = holders.where(F.col("holders").between(support, documents / 2**bits))
     apart = mask(F.col("text"), F.col("values"), F.array_repeat(F.lit(" "), len(KINDS)))
     beside = full.where(F.size("values") > 0).select("key", _words(apart).alias("words"), F.explode(names).alias("value"))
     beside = beside.join(_spread(often, "often"), "value").dropDuplicates(["key", "value"])
@@ -127,7 +127,7 @@ def find_disclosures(docs: DataFrame, support: int = 3, generalise: float = 0.2,
     weighed = docs.join(repeated, "key", "left").select(F.explode(_words(F.col("text"))).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
     holding = weighed.groupBy("word").agg(F.round(F.sum("part")).alias("holding"))
     share = F.col("both") / F.col("holding")
-    told = share * documents / F.col("holders") >= (2**bits if documents >= support * 2**bits else 0)
+    told = share * documents / F.col("holders") >= 2**bits
     kind = F.when(share >= remove, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
     telling = _spread(joint.join(holding, "word").where((share >= generalise) & told).groupBy("word").agg(F.max(kind).alias("kind")), "telling")
     forms = docs.select("key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)))).alias("form"))

@@ -407,6 +407,14 @@ def test_an_address_in_many_footers_masks_no_word(spark, copies):
     assert all(clean[i] == re.sub(r"Zaphira \S+@\S+", " [EMAIL]", t) for i, t in rows[400:])
 
 
+@pytest.mark.parametrize("documents", [12, 47, 48, 200])
+def test_small_and_large_corpora_follow_one_rule(spark, documents):
+    # Made-up people and addresses; all documents have a footer, and three name a person.
+    rows = [(i, f"Item {i}." + (f" Zaphira z{'@'}mail.example." if i < 3 else "") + f" Contact: office{'@'}mail.example") for i in range(documents)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitize(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean == {i: f"Item {i}." + ("  [EMAIL]." if i < 3 else "") + " Contact: [EMAIL]" for i in range(documents)}
+
+
 def test_neighbours_of_a_tiny_table(spark):
     rng = np.random.default_rng(9)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(6, 16)))], "vec_id long, embedding array<double>")
