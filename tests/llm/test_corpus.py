@@ -415,6 +415,14 @@ def test_small_and_large_corpora_follow_one_rule(spark, documents):
     assert clean == {i: f"Item {i}." + ("  [EMAIL]." if i < 3 else "") + " Contact: [EMAIL]" for i in range(documents)}
 
 
+def test_masked_corpora_of_any_size_keep_their_footers(spark, tmp_dir):
+    # Made-up address in the footer of every document.
+    for documents in (40, 60):
+        rows = [(i, f"Item {i}. Contact: office{'@'}mail.example", 0) for i in range(documents)]
+        clean = corpus_pipeline.mask_personal_data(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), tmp_dir)
+        assert {(r.text, r.n_chars) for r in clean.collect()} == {(t := f"Item {i}. Contact: [EMAIL]", len(t)) for i in range(documents)}
+
+
 def test_neighbours_of_a_tiny_table(spark):
     rng = np.random.default_rng(9)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(6, 16)))], "vec_id long, embedding array<double>")
