@@ -35,6 +35,8 @@ from statuslake.session import stored
 
 #: Terms of the documents that make a block.
 BLOCK_TERMS = 400_000
+#: Blocks in a file, and so in a task's memory, however long the table is.
+FILE_BLOCKS = 8
 #: Characters of queries that one pass over the index looks for.
 PASS_CHARS = 5_000_000
 #: Pairs of terms with a list of their own; others are bound by their single terms.
@@ -73,7 +75,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
             yield _block(block, pa.array(ids, own_kind), texts)
 
     fields = f"block long, doc_ids array<{kind}>, sizes array<int>, terms array<string>, ends array<int>, places array<int>, times array<int>"
-    return stored(docs.select("doc_id", "text").mapInArrow(build, fields), "terms")
+    return stored(docs.select("doc_id", "text").mapInArrow(build, fields), "terms", FILE_BLOCKS)
 
 
 def _block(block: int, ids: pa.Array, texts: list[list[bytes]]) -> pa.RecordBatch:
@@ -176,7 +178,7 @@ def _asked(own: pa.Array, names: dict[str, int]) -> tuple[np.ndarray, np.ndarray
 def _rank(index: DataFrame, queries: Queries, k: int, blocks: int, kind: str) -> DataFrame:
     doc_kind = index.schema["doc_ids"].dataType.elementType.simpleString()
     spark = index.sparkSession
-    prepared = stored(index.mapInArrow(_prepare(spark.sparkContext.broadcast(queries)), PREPARED.format(doc_kind)), "impacts")
+    prepared = stored(index.mapInArrow(_prepare(spark.sparkContext.broadcast(queries)), PREPARED.format(doc_kind)), "impacts", FILE_BLOCKS)
     light = spark.sparkContext.broadcast((queries.terms, queries.pairs))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
 

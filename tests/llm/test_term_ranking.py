@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from statuslake.llm import term_ranking
 
@@ -51,6 +52,13 @@ def test_ranks_equal_the_scores_of_all(spark, texts, monkeypatch, block_terms, p
     assert sorted(map(tuple, term_ranking.rank_documents(index, items, k=7).collect())) == plain_ranks(*texts, 7)
 
 
+def test_a_long_index_is_read_in_short_files(spark, texts, monkeypatch):
+    monkeypatch.setattr(term_ranking, "BLOCK_TERMS", 200)
+    docs = spark.createDataFrame(texts[0], "doc_id long, text string").coalesce(1)
+    files = term_ranking.index_documents(docs).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 5 and max(r["count"] for r in files) <= term_ranking.FILE_BLOCKS
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "c"), (3, "d"), (4, "e"), (None, "a")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "A")], "item_id long, text string")
