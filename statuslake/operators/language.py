@@ -62,6 +62,20 @@ def gram_totals(labelled: DataFrame, sizes=(1, 2, 3)) -> DataFrame:
     its own totals on, so the shuffle carries distinct n-grams only.
     """
 
+    def codes_of(texts: list[str], n: int) -> np.ndarray:
+        """The n-grams of some texts as numbers: 21 bits for each character, 0 for none."""
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64) + 1
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(points))
+        codes = points.copy()
+        for k in range(1, n):
+            codes[:-k] |= np.where(left[:-k] > k, points[k:], 0) << 21 * k
+        # a text shorter than n is its own and only n-gram
+        return codes[(left >= n) | (left == np.repeat(sizes, sizes))]
+
+    def gram_of(code: int) -> str:
+        return "".join(chr(point - 1) for k in range(3) if (point := code >> 21 * k & 0x1FFFFF))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(Counter)
         for batch in batches:
@@ -71,7 +85,7 @@ def gram_totals(labelled: DataFrame, sizes=(1, 2, 3)) -> DataFrame:
                     texts[lang].append(text)
                 for lang, own in texts.items():
                     for n in sizes:
-                        grams, times = np.unique(_gram_codes(own, n), return_counts=True)
+                        grams, times = np.unique(codes_of(own, n), return_counts=True)
                         known = totals[lang, n]
                         for gram, more in zip(grams.tolist(), times.tolist()):
                             known[gram] += more
@@ -82,29 +96,13 @@ def gram_totals(labelled: DataFrame, sizes=(1, 2, 3)) -> DataFrame:
 
     def listed(totals: dict[tuple[str, int], Counter]) -> Iterator[pa.RecordBatch]:
         for (lang, n), own in totals.items():
-            grams = [f"{n}:{_gram_of(code)}" for code in own]
+            grams = [f"{n}:{gram_of(code)}" for code in own]
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own)), pa.array(grams), pa.array(own.values(), pa.int64())], names=["lang", "gram", "n"])
 
     texts = labelled.select("lang", normalized_text(F.col("text")).alias("text"))
     return texts.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def _gram_codes(texts: list[str], n: int) -> np.ndarray:
-    """The n-grams of some texts as numbers: 21 bits for each character, 0 for none."""
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64) + 1
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(points))
-    codes = points.copy()
-    for k in range(1, n):
-        codes[:-k] |= np.where(left[:-k] > k, points[k:], 0) << 21 * k
-    # a text shorter than n is its own and only n-gram
-    return codes[(left >= n) | (left == np.repeat(sizes, sizes))]
-
-
-def _gram_of(code: int) -> str:
-    return "".join(chr(point - 1) for k in range(3) if (point := code >> 21 * k & 0x1FFFFF))
-
-
 def train(labelled: DataFrame, num_features: int = 1 << 18, smoothing: float = 0.5) -> PipelineModel:
     """Fit a model on ``(text, lang)`` rows.
 
